@@ -54,3 +54,27 @@ def work_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the checkpoint root for one job's output."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/{_WORK_SUBDIR}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (for grouped pandas jobs).
+
+    Executors that already have it installed are unaffected; otherwise a zip of
+    the package is distributed once per application with ``addPyFile``.
+    """
+    import os
+    import shutil
+
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    staging = tempfile.mkdtemp(prefix="tripwire-pkg-")
+    archive = shutil.make_archive(os.path.join(staging, "tripwire"), "zip",
+                                  root_dir=os.path.dirname(pkg_dir), base_dir="tripwire")
+    sc.addPyFile(archive)
+    _SHIPPED.add(app)
