@@ -10,10 +10,12 @@ from pyspark.sql import SparkSession
 _WORK_SUBDIR = "tripwire"
 
 
-def build_session(master: str = "local[8]", partitions: int = 8, app: str = "tripwire") -> SparkSession:
+def build_session(master: str = "local[8]", partitions: int = 8, app: str = "tripwire",
+                  driver_memory: str = "12g") -> SparkSession:
     """A session configured the way the jobs expect: UTC clock, AQE on, UI off."""
     return (
         SparkSession.builder.master(master)
+        .config("spark.driver.memory", driver_memory)
         .appName(app)
         .config("spark.sql.shuffle.partitions", str(partitions))
         .config("spark.sql.adaptive.enabled", "true")
