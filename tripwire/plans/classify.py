@@ -214,7 +214,7 @@ def sampler_comparison(spark: SparkSession, root: str, samplers: list[str] | Non
             for name, est in (("decision_tree", C.tree_model("decision_tree", balanced=True)),
                               ("random_forest", C.tree_model("random_forest_balanced", balanced=True))):
                 pred = est.fit(tr).transform(C._vec(test))
-                parts.append(C._scored(pred, C.vector_to_array("probability")[1]).select(
+                parts.append(C._scored(pred, C.prob1()).select(
                     F.lit(s).alias("sampler"), F.lit(name).alias("model"), "id", "prediction"))
     scored = parts[0]
     for p in parts[1:]:
@@ -239,7 +239,7 @@ def fraud_classifier_comparison(spark: SparkSession, root: str, ratio: float = 0
         got["logistic"] = C.logistic_fit_score(tr_s, te_s)
         for name in ["adaboost", "random_forest", "extra_trees", "gradient_boosting"]:
             pred = C.tree_model(name).fit(C._vec(train)).transform(C._vec(test))
-            got[name] = C._scored(pred, C.vector_to_array("probability")[1])
+            got[name] = C._scored(pred, C.prob1())
         for name, sc in got.items():
             parts.append(sc.select(F.lit(name).alias("classifier"), "id", "probability"))
     scored = parts[0]
