@@ -40,9 +40,12 @@ def fill_gaps(long: DataFrame, keys: list[str] | None = None) -> DataFrame:
     next one."""
     keys = keys or SERIES
     before = Window.partitionBy(*keys).orderBy("idx").rowsBetween(Window.unboundedPreceding, 0)
-    after = Window.partitionBy(*keys).orderBy("idx").rowsBetween(0, Window.unboundedFollowing)
+    # Leading nulls take the series' first non-null value; a whole-series frame
+    # is evaluated once per series (a shrinking frame would be quadratic).
+    whole = Window.partitionBy(*keys).orderBy("idx").rowsBetween(Window.unboundedPreceding,
+                                                                 Window.unboundedFollowing)
     return long.withColumn("value", F.coalesce(F.last("value", ignorenulls=True).over(before),
-                                               F.first("value", ignorenulls=True).over(after)))
+                                               F.first("value", ignorenulls=True).over(whole)))
 
 
 def znorm(long: DataFrame, keys: list[str] | None = None, eps: float = 1e-6) -> DataFrame:
