@@ -265,3 +265,73 @@ def perturb(botnet: DataFrame, steps: list[tuple[int, int]] | None = None) -> Da
 def perturb_flows(spark: SparkSession, root: str) -> DataFrame:
     flows = distinct_flows(spark, root, ["packets", "bytes", "label"]).filter(F.col("label") == "Botnet")
     return perturb(flows)
+
+
+def _optimal_inertia(max_k: int):
+    """Exact 1-D k-means by dynamic programming over sorted distinct values,
+    with the divide-and-conquer split search (optimal split points are monotone),
+    O(k * m * log m) for m distinct values."""
+
+    def run(pdf):
+        import numpy as np
+        import pandas as pd
+
+        pdf = pdf.sort_values("v")
+        v, w = pdf["v"].to_numpy(dtype=float), pdf["w"].to_numpy(dtype=float)
+        m = len(v)
+        if m == 0:
+            return pd.DataFrame({"k": np.arange(1, max_k + 1, dtype="int32"), "inertia": 0.0})
+        shift = float(np.average(v, weights=w))
+        d = v - shift
+        cw, cs, cq = (np.concatenate([[0.0], np.cumsum(a)]) for a in (w, w * d, w * d * d))
+
+        def cost(i, j):
+            n = cw[j] - cw[i]
+            s = cs[j] - cs[i]
+            return max(cq[j] - cq[i] - s * s / n, 0.0) if n > 0 else 0.0
+
+        prev = np.array([cost(0, j) for j in range(m + 1)])
+        out = [prev[m]]
+        for _ in range(2, max_k + 1):
+            cur = np.full(m + 1, np.inf)
+            cur[0] = 0.0
+            stack = [(1, m, 0, m - 1)]
+            while stack:
+                lo, hi, olo, ohi = stack.pop()
+                if lo > hi:
+                    continue
+                mid = (lo + hi) // 2
+                best, arg = np.inf, olo
+                for i in range(olo, min(mid - 1, ohi) + 1):
+                    c = prev[i] + cost(i, mid)
+                    if c < best:
+                        best, arg = c, i
+                cur[mid] = min(best, prev[mid])
+                stack.append((lo, mid - 1, olo, arg))
+                stack.append((mid + 1, hi, arg, ohi))
+            prev = np.minimum(cur, prev)
+            out.append(prev[m])
+        return pd.DataFrame({"k": np.arange(1, max_k + 1, dtype="int32"), "inertia": np.array(out)})
+
+    return run
+
+
+def elbow(values: DataFrame, col: str, max_k: int = 10) -> DataFrame:
+    """``(k, inertia)``: the smallest within-cluster sum of squares of the values
+    split into at most k clusters, k = 1..max_k (repeated values all count).
+
+    Values are first reduced to (distinct value, count), a map-side combined
+    aggregate; the exact one-dimensional optimum is then found over that table
+    in one grouped pandas task, so the task holds the feature's distinct values,
+    not its rows.
+    """
+    from tripwire.session import ship_package
+
+    ship_package(values.sparkSession)
+    counted = values.groupBy(F.col(col).cast("double").alias("v")).agg(F.count(F.lit(1)).cast("double").alias("w"))
+    return counted.withColumn("_g", F.lit(0)).groupBy("_g").applyInPandas(
+        _optimal_inertia(max_k), "k int, inertia double")
+
+
+def elbow_curve(spark: SparkSession, root: str, feature: str = "packets") -> DataFrame:
+    return elbow(labelled_flows(distinct_flows(spark, root, ["label", feature])), feature)
