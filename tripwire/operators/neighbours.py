@@ -1,7 +1,10 @@
 """Exact k-nearest-neighbour join by widening blocks on one axis.
 
-Rows are cut into cells of width W along one feature (by default the one with
-the largest spread). A query is compared with the rows of its own and the two
+Rows are cut into cells of width W along one feature: by default the one with
+the largest interquartile range, and W sized so that a cell in the middle half
+of the data holds a few dozen rows. (The full span would mislead: a
+heavy-tailed feature such as an amount has a huge span while most rows share a
+few cells.) A query is compared with the rows of its own and the two
 adjacent cells, an equi-join on the cell number, so no pair of rows far apart is
 ever formed. Its k best candidates by (distance, id) are final when the k-th
 distance is below the query's margin, the distance from the query to the
@@ -19,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tripwire.session import work_path
 
-GROWTH = 16
+GROWTH = 4
 TARGET_PER_CELL = 32
 
 
@@ -28,12 +31,15 @@ def sq_distance(a: Column, b: Column) -> Column:
     return F.aggregate(F.zip_with(a, b, lambda x, y: (x - y) * (x - y)), F.lit(0.0), lambda acc, v: acc + v)
 
 
-def widest_axis(refs: DataFrame, features: str, dims: int) -> int:
-    """Index of the feature with the largest spread among the reference rows."""
-    row = refs.agg(*[(F.max(F.col(features)[i]) - F.min(F.col(features)[i])).alias(f"d{i}")
+def widest_axis(refs: DataFrame, features: str, dims: int) -> tuple[int, float]:
+    """Index of the feature with the largest interquartile range among the
+    reference rows, and that range (approximate quantiles; the choice only
+    affects speed, never the result)."""
+    row = refs.agg(*[F.percentile_approx(F.col(features)[i], [0.25, 0.75], 1000).alias(f"q{i}")
                      for i in range(dims)]).first()
-    spans = [row[f"d{i}"] or 0.0 for i in range(dims)]
-    return max(range(dims), key=lambda i: spans[i])
+    iqr = [float(row[f"q{i}"][1] - row[f"q{i}"][0]) if row[f"q{i}"] else 0.0 for i in range(dims)]
+    best = max(range(dims), key=lambda i: iqr[i])
+    return best, iqr[best]
 
 
 def knn(queries: DataFrame, refs: DataFrame, k: int, *, qid: str = "qid", qf: str = "qf", rid: str = "rid",
@@ -52,12 +58,16 @@ def knn(queries: DataFrame, refs: DataFrame, k: int, *, qid: str = "qid", qf: st
         dims = len(refs.select(rf).first()[0] or []) if refs.take(1) else 0
     if dims == 0:
         return spark.createDataFrame([], f"{qid} long, {rid} long, dist double, rank int")
+    iqr = None
     if axis is None:
-        axis = widest_axis(refs, rf, dims)
+        axis, iqr = widest_axis(refs, rf, dims)
     st = refs.agg(F.min(F.col(rf)[axis]).alias("lo"), F.max(F.col(rf)[axis]).alias("hi"),
                   F.count(F.lit(1)).alias("n")).first()
     lo_all, hi_all, n = float(st["lo"]), float(st["hi"]), int(st["n"])
-    width = max((hi_all - lo_all) * TARGET_PER_CELL / max(n, 1), 1e-9)
+    if iqr:
+        width = max(iqr * TARGET_PER_CELL / max(n / 2, 1), 1e-9)
+    else:
+        width = max((hi_all - lo_all) * TARGET_PER_CELL / max(n, 1), 1e-9)
 
     out_path = work_path(spark, "knn")
     pending = queries
