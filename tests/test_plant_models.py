@@ -54,3 +54,58 @@ def test_acf_matches_numpy(spark, sf001):
         xb = np.column_stack([np.ones(len(x) - k)] + [x[k - j: len(x) - j] for j in range(1, k + 1)])
         coef = np.linalg.lstsq(xb, x[k:], rcond=None)[0]
         assert abs(g["pacf"].to_numpy()[k] - coef[-1]) < 1e-8
+
+
+def _fit(x, share=0.99):
+    mean = x.mean(axis=0)
+    ev, vec = np.linalg.eigh(np.cov(x, rowvar=False))
+    order = np.argsort(ev)[::-1]
+    ev, vec = ev[order], vec[:, order]
+    k = int(np.argmax(np.cumsum(ev / ev.sum()) > share)) + 1
+    return mean, vec[:, :k]
+
+
+def _residual(x, mean, v):
+    d = x - mean
+    return np.linalg.norm(d - d @ v @ v.T, axis=1)
+
+
+def test_pca_alarms_match_numpy(spark, sf001):
+    wide = M.scaled_wide(spark, sf001).toPandas().dropna(subset=DETECTOR_SIGNALS)
+    got = M.pca_residual_alarms(spark, sf001).toPandas()
+    thr = M.q_statistic_threshold(spark, sf001).toPandas()
+    for site, grp in wide.groupby("site"):
+        tr = grp[grp["split"] == "train"][DETECTOR_SIGNALS].to_numpy(dtype=float)
+        m, v = _fit(tr)
+        r = _residual(tr, m, v)
+        m, v = _fit(tr[r <= r.mean() + 3 * r.std()])
+        te = grp[grp["split"] == "test"].sort_values("reading_time")
+        want = _residual(te[DETECTOR_SIGNALS].to_numpy(dtype=float), m, v)
+        g = got[got["site"] == site].sort_values("reading_time")
+        assert np.allclose(g["residual"].to_numpy(), want, rtol=1e-6, atol=1e-8)
+        t = thr[(thr["site"] == site) & (thr["split"] == "calib")]["threshold"].iloc[0]
+        assert (g["flag"].to_numpy() == (want > t).astype(int)).all()
+
+
+def test_ar_forecast_error_matches_normal_equations(spark, sf001):
+    long = series_long(plant_hours(spark, sf001, DETECTOR_SIGNALS), DETECTOR_SIGNALS).toPandas()
+    got = M.ar_forecast_error(spark, sf001).toPandas()
+    for (site, sensor), grp in list(long.groupby(["site", "sensor"]))[:6]:
+        ser = {}
+        for split, g in grp.groupby("split"):
+            x = g.sort_values("idx")["value"].ffill().bfill().to_numpy(dtype=float)
+            ser[split] = (x - x.mean()) / (x.std() or 1.0)
+        x, y = ser["train"], ser["test"]
+        n = len(x)
+        p = int(round(12 * (n / 100) ** 0.25))
+        row = got[(got["site"] == site) & (got["sensor"] == sensor) & (got["fit_split"] == "train")
+                  & (got["eval_split"] == "test")].iloc[0]
+        assert row["ar_order"] == p
+        xb = np.column_stack([np.ones(n - p)] + [x[p - j: n - j] for j in range(1, p + 1)])
+        if np.linalg.matrix_rank(xb) < p + 1:
+            assert np.isnan(row["mse"])
+            continue
+        coef = np.linalg.solve(xb.T @ xb, xb.T @ x[p:])
+        hist = np.concatenate([x[-p:], y])
+        pred = [coef[0] + sum(coef[j] * hist[p + t - j] for j in range(1, p + 1)) for t in range(len(y))]
+        assert abs(row["mse"] - np.mean((y - np.array(pred)) ** 2)) < 1e-6 * max(1.0, row["mse"])
