@@ -112,7 +112,7 @@ def test_smote_laws(spark, sf001, brute):
     real = out[~out["synthetic"]]
     synth = out[out["synthetic"]]
     assert len(real) == len(ids) and len(synth) == math.floor(0.3 * ma - mi)
-    assert (synth["label"] == 1).all() and synth["txid"].isna().sum() == 0
+    assert (synth["label"] == 1).all() and synth["txid"].isna().all() and synth["parent"].notna().all()
     for _, r in synth.iterrows():
         p = np.array(vec[int(r["parent"])])
         f = np.array(r["features"])

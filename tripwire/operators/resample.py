@@ -15,8 +15,9 @@ from tripwire.functions.random import seeded_hash, seeded_uniform
 from tripwire.operators.neighbours import knn
 from tripwire.operators.position import with_positions
 
-# Synthetic rows get negative ids: -(parent * SYNTH_SPAN + j + 1).
-SYNTH_SPAN = 1 << 20
+# Synthetic rows have no txid; for neighbour searches after oversampling they
+# get a negative ``row_id`` from a 62-bit hash of (parent, j).
+ROW_ID_SPAN = 1 << 62
 
 
 def _q(m: DataFrame) -> DataFrame:
@@ -41,7 +42,8 @@ def class_counts(m: DataFrame) -> tuple[int, int]:
 
 def _as_output(m: DataFrame) -> DataFrame:
     return m.select(F.col("id").alias("txid"), F.lit(None).cast("long").alias("parent"),
-                    F.lit(False).alias("synthetic"), "features", F.col("label").cast("int"))
+                    F.lit(False).alias("synthetic"), "features", F.col("label").cast("int"),
+                    F.col("id").alias("row_id"))
 
 
 def _interpolate(quota: DataFrame, minority: DataFrame, k: int, seed: int) -> DataFrame:
@@ -57,13 +59,15 @@ def _interpolate(quota: DataFrame, minority: DataFrame, k: int, seed: int) -> Da
     y = minority.select(F.col("id").alias("rid"), F.col("features").alias("y"))
     j = jobs.join(x, "id").join(nn.withColumnRenamed("qid", "id"), ["id", "rank"]).join(y, "rid")
     feats = F.zip_with("x", "y", lambda a, b: a + F.col("u") * (b - a))
-    return j.select((-(F.col("id") * SYNTH_SPAN + F.col("j") + 1)).alias("txid"), F.col("id").alias("parent"),
-                    F.lit(True).alias("synthetic"), feats.alias("features"), F.lit(1).alias("label"))
+    row_id = -(F.pmod(F.xxhash64(F.col("id"), F.col("j")), F.lit(ROW_ID_SPAN)) + 1)
+    return j.select(F.lit(None).cast("long").alias("txid"), F.col("id").alias("parent"),
+                    F.lit(True).alias("synthetic"), feats.alias("features"), F.lit(1).alias("label"),
+                    row_id.alias("row_id"))
 
 
 def smote(m: DataFrame, ratio: float = 0.3, k: int = 5, seed: int = 0) -> DataFrame:
     """All rows of ``m`` plus floor(ratio * majority - minority) synthetic minority
-    rows. Parents are spread evenly in a seeded random order: each gets
+    rows (``txid`` null, ``parent`` set; ``row_id`` identifies every row). Parents are spread evenly in a seeded random order: each gets
     floor(G / m) rows and the first G mod m one more."""
     mi, ma = class_counts(m)
     g = int(ratio * ma - mi)

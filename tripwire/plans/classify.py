@@ -186,7 +186,7 @@ def resampled(train: DataFrame, sampler: str, ratio: float = 0.3) -> DataFrame:
     if sampler in ("smote", "adasyn", "smote_tomek", "smote_enn"):
         fn = resample.smote if sampler != "adasyn" else resample.adasyn
         over = written(train.sparkSession, fn(m, ratio), "resampled").select(
-            F.col("txid").alias("id"), "features", "label")
+            F.col("row_id").alias("id"), "features", "label")
         if sampler == "smote_tomek":
             return resample.tomek_drop(over, "both")
         if sampler == "smote_enn":

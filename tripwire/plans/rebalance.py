@@ -50,12 +50,15 @@ def _ids(kept: DataFrame) -> DataFrame:
     return kept.select(F.col("id").alias("txid"), F.col("label").cast("int"))
 
 
+OVERSAMPLED = ["txid", "parent", "synthetic", "features", "label"]
+
+
 def smote_oversample(spark: SparkSession, root: str, ratio: float = 0.3) -> DataFrame:
-    return resample.smote(payment_matrix(spark, root), ratio)
+    return resample.smote(payment_matrix(spark, root), ratio).select(*OVERSAMPLED)
 
 
 def adasyn_oversample(spark: SparkSession, root: str, ratio: float = 0.3) -> DataFrame:
-    return resample.adasyn(payment_matrix(spark, root), ratio)
+    return resample.adasyn(payment_matrix(spark, root), ratio).select(*OVERSAMPLED)
 
 
 def edited_neighbours(spark: SparkSession, root: str) -> DataFrame:
@@ -76,11 +79,11 @@ def one_sided_selection(spark: SparkSession, root: str, seed: int = 0) -> DataFr
 
 def _oversampled(spark: SparkSession, root: str, ratio: float) -> DataFrame:
     over = written(spark, resample.smote(payment_matrix(spark, root), ratio), "oversampled")
-    return over.withColumnRenamed("txid", "id")
+    return over.withColumnRenamed("row_id", "id")
 
 
 def _back(kept: DataFrame) -> DataFrame:
-    return kept.select(F.col("id").alias("txid"), "parent", "synthetic", "features", "label")
+    return kept.select(*OVERSAMPLED)
 
 
 def smote_tomek(spark: SparkSession, root: str, ratio: float = 0.3, clean: str = "both") -> DataFrame:
