@@ -109,3 +109,15 @@ def test_ar_forecast_error_matches_normal_equations(spark, sf001):
         hist = np.concatenate([x[-p:], y])
         pred = [coef[0] + sum(coef[j] * hist[p + t - j] for j in range(1, p + 1)) for t in range(len(y))]
         assert abs(row["mse"] - np.mean((y - np.array(pred)) ** 2)) < 1e-6 * max(1.0, row["mse"])
+
+
+def test_compare_detectors_rows(spark, sf001):
+    from tripwire.plans import plants
+
+    out = plants.compare_detectors(spark, sf001).toPandas()
+    assert set(out["method"]) == {"ngram", "arma", "pca", "reconstruction"}
+    merged = out[out["sensor"].isna()]
+    assert len(merged) == 4 * merged["site"].nunique()
+    hours = merged.iloc[0][["tp", "fp", "fn", "tn"]].sum()
+    assert ((merged["tp"] + merged["fn"]) <= hours).all()
+    assert out["score"].dropna().between(-1, 1).all()

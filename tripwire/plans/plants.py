@@ -257,3 +257,34 @@ def sax_detection_scores(spark: SparkSession, root: str) -> DataFrame:
     cols = ["site", "sensor", "tp", "fp", "fn", "tn", "episodes_detected", "s_ttd", "s_cm", "score"]
     return per_sensor.select(*cols).unionByName(
         merged.withColumn("sensor", F.lit(None).cast("string")).select(*cols))
+
+
+def compare_detectors(spark: SparkSession, root: str) -> DataFrame:
+    """n-gram, PCA, ARMA and reconstruction detectors scored side by side
+    against the known test attacks: per signal where a detector works per
+    signal, and per plant for every detector (signal alarms merged by OR)."""
+    from tripwire.plans.arma import arma_residual_alarms
+    from tripwire.plans.plant_models import pca_residual_alarms
+
+    eps = _test_episodes(spark, root)
+    cols = ["method", "site", "sensor", "tp", "fp", "fn", "tn", "episodes_detected", "s_ttd", "s_cm", "score"]
+
+    def per_sensor(name: str, alarms: DataFrame) -> DataFrame:
+        s = detection.detection_scores(scored_hours(spark, root, alarms), eps, ["site", "sensor"], ["site"])
+        return s.withColumn("method", F.lit(name)).select(*cols)
+
+    def per_site(name: str, alarms: DataFrame) -> DataFrame:
+        s = detection.detection_scores(scored_hours(spark, root, alarms), eps, ["site"])
+        return s.withColumn("method", F.lit(name)).withColumn("sensor", F.lit(None).cast("string")).select(*cols)
+
+    ngram = ngram_alarms(spark, root)
+    arma = arma_residual_alarms(spark, root).select("site", "sensor", "reading_time", "idx", "flag")
+    parts = [per_sensor("ngram", ngram), per_site("ngram", merge_alarms(ngram)),
+             per_sensor("arma", arma), per_site("arma", merge_alarms(arma)),
+             per_site("pca", pca_residual_alarms(spark, root).select("site", "reading_time", "idx", "flag")),
+             per_site("reconstruction", reconstruction_alarm_table(spark, root).select("site", "reading_time", "idx",
+                                                                                       "flag"))]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
