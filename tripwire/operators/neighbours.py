@@ -6,8 +6,8 @@ of the data holds a few dozen rows. (The full span would mislead: a
 heavy-tailed feature such as an amount has a huge span while most rows share a
 few cells.) A query is compared with the rows of its own and the two
 adjacent cells, an equi-join on the cell number, so no pair of rows far apart is
-ever formed. Its k best candidates by (distance, id) are final when the k-th
-distance is below the query's margin, the distance from the query to the
+ever formed. Its k best candidates by (distance, id) are final when at least k
+of them lie closer than the query's margin, the distance from the query to the
 nearest edge of the searched span: any row outside is at least that far along
 the axis alone. Queries that are not yet certain go to the next round with a
 16 times wider W; a query whose span covers every row is always certain. Each
@@ -75,6 +75,11 @@ def knn(queries: DataFrame, refs: DataFrame, k: int, *, qid: str = "qid", qf: st
     while True:
         qa = F.col(qf)[axis]
         q = pending.withColumn("_qcell", F.floor(qa / F.lit(width)).cast("long"))
+        span_lo = (F.col("_qcell") - 1) * F.lit(width)
+        span_hi = (F.col("_qcell") + 2) * F.lit(width)
+        covers = (span_lo <= F.lit(lo_all)) & (span_hi > F.lit(hi_all))
+        q = q.withColumn("_margin", F.when(covers, F.lit(float("inf"))).otherwise(F.least(qa - span_lo,
+                                                                                          span_hi - qa)))
         qx = q.withColumn("_cell", F.explode(F.array(F.col("_qcell") - 1, F.col("_qcell"), F.col("_qcell") + 1)))
         r = refs.withColumn("_cell", F.floor(F.col(rf)[axis] / F.lit(width)).cast("long"))
         pairs = qx.join(r, "_cell")
@@ -83,20 +88,19 @@ def knn(queries: DataFrame, refs: DataFrame, k: int, *, qid: str = "qid", qf: st
             cond = cond & (F.col(qid) != F.col(rid))
         if allow is not None:
             cond = cond & allow
-        pairs = pairs.filter(cond).select(qid, rid, F.sqrt(sq_distance(F.col(qf), F.col(rf))).alias("dist"))
+        # Only pairs inside the query's margin can be part of a certain answer,
+        # so the rest never reach the sort.
+        pairs = pairs.filter(cond).select(qid, rid, "_margin", F.sqrt(sq_distance(F.col(qf), F.col(rf))).alias("dist"))
+        pairs = pairs.filter(F.col("dist") < F.col("_margin")).drop("_margin")
         w = Window.partitionBy(qid).orderBy("dist", rid)
         ranked = pairs.withColumn("rank", F.row_number().over(w).cast("int")).filter(F.col("rank") <= k)
         round_path = work_path(spark, "knn-round")
         ranked.write.parquet(round_path)
         ranked = spark.read.parquet(round_path)
 
-        found = ranked.groupBy(qid).agg(F.count(F.lit(1)).alias("_found"), F.max("dist").alias("_kth"))
-        span_lo = (F.col("_qcell") - 1) * F.lit(width)
-        span_hi = (F.col("_qcell") + 2) * F.lit(width)
-        covers = (span_lo <= F.lit(lo_all)) & (span_hi > F.lit(hi_all))
-        margin = F.least(qa - span_lo, span_hi - qa)
+        found = ranked.groupBy(qid).agg(F.count(F.lit(1)).alias("_found"))
         status = q.join(found, qid, "left").withColumn(
-            "_ok", covers | ((F.coalesce(F.col("_found"), F.lit(0)) >= k) & (F.col("_kth") < margin)))
+            "_ok", covers | (F.coalesce(F.col("_found"), F.lit(0)) >= k))
         status_path = work_path(spark, "knn-status")
         status.select(qid, "_ok").write.parquet(status_path)
         status = spark.read.parquet(status_path)
