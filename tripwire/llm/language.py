@@ -10,13 +10,13 @@ positives that the language's fill predicts; the language with most hits wins.
 from __future__ import annotations
 
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripwire.llm.common import prepare, slices
@@ -145,8 +145,8 @@ def learn_languages(spark: SparkSession, labelled: DataFrame, text_col: str = "t
                                 common["lang"].map(place).to_numpy(np.int64), bits)
 
 
-def identify_language(spark: SparkSession, docs: DataFrame, model: LanguageFilter, text: Column | str = "text",
-                      keep: list[str] | None = None) -> DataFrame:
+def identify_language(spark: SparkSession, docs: DataFrame, model: LanguageFilter,
+                      keep: Sequence[str] = ("doc_id",)) -> DataFrame:
     """Add ``lang_pred``, ``score`` and ``coverage`` to the columns ``keep``.
 
     ``score`` (0 to 1) is the winner's part of all languages' corrected hits,
@@ -155,9 +155,8 @@ def identify_language(spark: SparkSession, docs: DataFrame, model: LanguageFilte
     was learned. Each row is judged by its text alone; repeated rows get the same answer.
     """
     prepare(spark)
-    keep = ["doc_id"] if keep is None else keep
     shared = spark.sparkContext.broadcast(model)
-    given = docs.select(F.struct(*[F.col(c) for c in keep]).alias("row"), (F.col(text) if isinstance(text, str) else text).alias("text"))
+    given = docs.select(F.struct(*keep).alias("row"), "text")
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in slices(frames, "text"):

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -217,10 +217,10 @@ def redact(text: str, spans: list[Span]) -> str:
     return "".join([*out, text[done:]])
 
 
-def find_personal_data(spark: SparkSession, docs: DataFrame, judge: SpanJudge) -> DataFrame:
+def find_personal_data(spark: SparkSession, docs: DataFrame, judge: SpanJudge, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
     """Spans of every text and the text without them.
 
-    Returns per row ``doc_id``, the number of base spans of each kind,
+    Returns per row the columns ``keep``, the number of base spans of each kind,
     ``base_sha256`` (of the base spans written ``kind:start:end`` and joined by
     commas, positions in characters), ``spans`` (all spans, written likewise) and
     ``redacted`` (null for a null text, which has no spans). Rows are judged one by
@@ -233,13 +233,15 @@ def find_personal_data(spark: SparkSession, docs: DataFrame, judge: SpanJudge) -
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in slices(frames, "text"):
             rows = []
-            for doc_id, text in zip(part["doc_id"], part["text"]):
+            for row, text in zip(part["row"], part["text"]):
                 base, spans = shared.value.spans(text or "")
-                rows.append((doc_id, *(sum(s.kind == k for s in base) for k in KINDS),
+                rows.append((row, *(sum(s.kind == k for s in base) for k in KINDS),
                              hashlib.sha256(_joined(base).encode()).hexdigest(), _joined(spans),
                              text if text is None or not spans else redact(text, spans)))
-            yield pd.DataFrame(rows, columns=["doc_id", *(f"n_{k}" for k in KINDS), "base_sha256", "spans", "redacted"])
+            yield pd.DataFrame(rows, columns=["row", *(f"n_{k}" for k in KINDS), "base_sha256", "spans", "redacted"])
 
     counts = ", ".join(f"n_{k} long" for k in KINDS)
-    return docs.select("doc_id", "text").mapInPandas(
-        run, f"doc_id long, {counts}, base_sha256 string, spans string, redacted string")
+    given = docs.select(F.struct(*keep).alias("row"), "text")
+    found = given.mapInPandas(run, f"row {given.schema['row'].dataType.simpleString()}, {counts}, "
+                                   "base_sha256 string, spans string, redacted string")
+    return found.select("row.*", *found.columns[1:])

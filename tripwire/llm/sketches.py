@@ -8,7 +8,7 @@ if one is far longer.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -72,10 +72,10 @@ def from_text(text: str) -> np.ndarray:
 
 
 def fingerprint_texts(spark: SparkSession, docs: DataFrame, columns: list[str], compare: list[tuple[str, str]] = (),
-                      words: int = 5, share: float = 1 / 8) -> DataFrame:
+                      words: int = 5, share: float = 1 / 8, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
     """Fingerprint several text columns of each row and compare some of them.
 
-    Returns ``doc_id``, ``<column>_fingerprint`` for each column and
+    Returns the columns ``keep``, ``<column>_fingerprint`` for each column and
     ``<a>_<b>_likeness`` for each pair to compare. Equal texts have equal
     fingerprints, wherever they stand; null texts count as empty. Repeated rows are
     repeated, an empty table gives an empty result, other columns are not read.
@@ -90,7 +90,7 @@ def fingerprint_texts(spark: SparkSession, docs: DataFrame, columns: list[str],
             waiting: dict[str | None, None] = {}
             size = 0
             texts = list(frame[names].itertuples(index=False, name=None))
-            ids = frame["doc_id"].tolist()
+            kept = frame["row"].tolist()
             done = 0
             for i, row in enumerate(texts):
                 for text in row:
@@ -101,11 +101,13 @@ def fingerprint_texts(spark: SparkSession, docs: DataFrame, columns: list[str],
                     known |= zip(waiting, sketch(list(waiting), words, share))
                     for j in range(done, i + 1):
                         own = dict(zip(names, (known[t] for t in texts[j])))
-                        rows.append((ids[j], *(to_text(own[c]) for c in columns), *(likeness(own[a], own[b]) for a, b in compare)))
+                        rows.append((kept[j], *(to_text(own[c]) for c in columns), *(likeness(own[a], own[b]) for a, b in compare)))
                     done, size = i + 1, 0
                     waiting.clear()
             if rows:
                 yield pd.DataFrame(rows)
 
-    schema = ", ".join(["doc_id long", *(f"{c}_fingerprint string" for c in columns), *(f"{a}_{b}_likeness double" for a, b in compare)])
-    return docs.select("doc_id", *(F.col(c).cast("string").alias(c) for c in names)).mapInPandas(run, schema)
+    given = docs.select(F.struct(*keep).alias("row"), *(F.col(c).cast("string").alias(c) for c in names))
+    schema = ", ".join([f"row {given.schema['row'].dataType.simpleString()}", *(f"{c}_fingerprint string" for c in columns), *(f"{a}_{b}_likeness double" for a, b in compare)])
+    found = given.mapInPandas(run, schema)
+    return found.select("row.*", *found.columns[1:])

@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripwire.llm.common import prepare, slices
+from tripwire.llm.common import materialise, prepare, slices
 
 # Letters of other alphabets and signs that look like a Latin letter, and the letter.
 LOOKALIKES = {
@@ -59,11 +59,11 @@ def _folding() -> _Folding:
 
 
 def fold(text: str | None) -> str:
-    """Folded words, each with one space before and after. Digits and signs at a word's end are punctuation."""
+    """Folded words, each with one space before and after. Words without a letter and punctuation around words go."""
     words = []
     for word in (text or "").split():
-        core = word if word.isalpha() else word.strip("0123456789!|.,;:?\"'()[]{}*#&%-_")
-        if core:
+        core = word if word.isalpha() else word.strip("!|.,;:?\"'()[]{}*#&%-_")
+        if word.isalpha() or any(map(str.isalpha, core)):
             words.append(core)
     return f" {' '.join(' '.join(words).translate(_folding()).split())} "
 
@@ -116,18 +116,22 @@ class Lexicon:
         return float(1 / (1 + np.exp(-np.clip(self.slope * (self.evidence(fold(text)) - self.middle), -30, 30))))
 
 
-def learn_lexicon(spark: SparkSession, labelled: DataFrame, sample_docs: int = 40_000, max_terms: int = 5000,
+def learn_lexicon(spark: SparkSession, docs: DataFrame, labels: DataFrame, sample_docs: int = 40_000, max_terms: int = 5000,
                   min_texts: int = 5, min_weight: float = 2.0) -> Lexicon:
-    """Learn from ``labelled(doc_id, text, toxic)``, of which about ``sample_docs`` rows are used.
+    """Learn from the texts of ``docs`` that ``labels(doc_id, toxic)`` marks 0 or 1.
+
+    About ``sample_docs`` labels are used, taken by a hash of the id.
 
     A term counts once per text. Its weight is the log of how much more of the toxic
-    texts than of the others have it, less one standard error; the heaviest terms stay. Slope
-    and middle of the score are fitted on the same sample.
+    texts than of the others have it, less one standard error; the heaviest terms
+    stay. Slope and middle of the score are fitted on the same sample.
     """
     prepare(spark)
-    rows = labelled.select("doc_id", F.col("text"), F.col("toxic").cast("int").alias("toxic")).filter("toxic in (0, 1)")
-    rate = min(1.0, sample_docs / max(rows.count(), 1))
-    sample = rows.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < F.lit(int(rate * (1 << 30))))
+    marked = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).filter("toxic in (0, 1)")
+    rate = min(1.0, sample_docs / max(marked.count(), 1))
+    few = marked.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < F.lit(int(rate * (1 << 30))))
+    # The sample bounds the size of what is broadcast.
+    sample = materialise(spark, docs.select("doc_id", "text").join(F.broadcast(few), "doc_id").select("text", "toxic"), "labelled")
     totals = {r["toxic"]: r["count"] for r in sample.groupBy("toxic").count().collect()}
     if len(totals) < 2:
         return Lexicon({}, set(), 1.0, 10.0)
