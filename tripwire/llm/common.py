@@ -16,7 +16,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 
 # Python workers receive at most this many bytes of rows at a time, whatever the
 # length of single texts.
-_BATCH_BYTES = "16m"
+_BATCH_BYTES = "8m"
 
 
 def prepare(spark: SparkSession) -> None:

@@ -34,7 +34,9 @@ _PLACE = np.uint64((1 << 30) - 1)
 # Different surroundings of one gram that are compared in one task; grams with more
 # have their strings counted by hash instead.
 _CROWD = 20_000
-_CHUNK_BYTES = 2_000_000
+_CHUNK_BYTES = 750_000
+# Texts that a task unpacks at once.
+_UNPACKED_ROWS = 500
 
 
 @lru_cache(maxsize=1)
@@ -184,6 +186,12 @@ def _rows(docs: DataFrame) -> DataFrame:
     return docs.select(F.xxhash64("doc_id", "text").alias("row"), "doc_id", "text")
 
 
+def _few(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for frame in frames:
+        for start in range(0, len(frame), _UNPACKED_ROWS):
+            yield frame.iloc[start:start + _UNPACKED_ROWS]
+
+
 def _unpack(data: bytes, size: int) -> bytes:
     return pa.Codec("zstd").decompress(data, size, asbytes=True)
 
@@ -203,7 +211,7 @@ def repeated_spans(spark: SparkSession, docs: DataFrame, least: int = 400) -> Da
             yield found.assign(row=part["row"].to_numpy()[found["text"]])[["row", "key", "context", "start", "size"]]
 
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
+        for frame in _few(frames):
             rows = [(c["key"], c["context"], text[c["start"]:c["start"] + c["size"]])
                     for data, size, needs in zip(frame["data"], frame["size"], frame["needs"])
                     for text in [_unpack(data, size)] for c in needs]
@@ -271,7 +279,7 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, least: int = 400) -> Da
     spans = repeated_spans(spark, docs, least).groupBy("row").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
+        for frame in _few(frames):
             rows = []
             for doc_id, size, data, found in zip(frame["doc_id"], frame["size"], frame["data"], frame["spans"]):
                 text, kept, done, removed, runs = _unpack(data, size), [], 0, 0, 0
