@@ -2,8 +2,8 @@
 
 Vectors are put into coarse inverted lists by their nearest centroid, and what is
 left after subtracting it is coded by the nearest codeword in each of several
-subspaces. A vector searches every list that can hold a neighbour within the
-threshold. There it adds up tabled distances from itself to the codewords, drops
+subspaces. A vector searches every list that is likely to hold a neighbour within
+the threshold. There it adds up tabled distances from itself to the codewords, drops
 whatever is too far even after the known coding error, and compares the rest by
 exact cosine.
 """
@@ -24,10 +24,13 @@ from tripwire.llm.components import connected_components, local_roots
 _SUBSPACES, _CODEWORDS = 8, 64
 # Lists grow with the root of the rows up to this number, and the sample that the
 # centroids and codewords are fitted on with the lists.
-MAX_LISTS, _ROWS_PER_LIST = 4096, 16
+MAX_LISTS, _ROWS_PER_LIST = 4096, 64
 # Members of a list, and vectors searching it, that meet in one group at most, on average.
 _BLOCK = 1500
 _SLACK = 1e-6
+# The plane between two lists is searched across up to this many standard deviations
+# of a neighbour's offset along one direction.
+_REACH = 2.5
 
 
 def _distances(x: np.ndarray, y: np.ndarray) -> np.ndarray:
@@ -69,11 +72,14 @@ class Quantiser:
         return home, codes.astype(np.uint8), error
 
     def probes(self, x: np.ndarray, radius: float) -> tuple[np.ndarray, np.ndarray]:
-        """Row and list for every list that can hold a vector within ``radius`` of the row.
+        """Row and list for every list that may hold a vector within ``radius`` of the row.
 
         A vector in another list is on the far side of the plane halfway between the
-        two centroids, so that plane must be within the radius.
+        two centroids. If neighbours lie in no special direction, their offset along
+        the one to the plane has a standard deviation of the radius over the root of
+        the dimensions; one beyond several deviations is not to be expected there.
         """
+        radius *= min(1.0, _REACH / x.shape[1] ** 0.5)
         d = _distances(x, self.coarse)
         home = d.argmin(1)
         between = _distances(self.coarse, self.coarse)[home] ** 0.5
@@ -87,16 +93,16 @@ class Quantiser:
         return total**0.5
 
 
-def _matrix(column: pd.Series, kind: str = "<f8") -> np.ndarray:
+def _matrix(column: pd.Series, kind: str) -> np.ndarray:
     return np.frombuffer(b"".join(column), kind).reshape(len(column), -1)
 
 
-def _search(group: pd.DataFrame, model: Quantiser, cosine: float) -> pd.DataFrame:
+def _search(group: pd.DataFrame, model: Quantiser, cosine: float, kind: str) -> pd.DataFrame:
     """Links within one block of a list: their number per searching vector, and who holds together."""
     member = group["codes"].notna().to_numpy()
     inside, asking = group[member], group[~member]
     radius = (2 - 2 * cosine) ** 0.5
-    x, y = _matrix(asking["vector"]), _matrix(inside["vector"])
+    x, y = (_unit(_matrix(side["vector"], kind).astype(float)) for side in (asking, inside))
     far = model.table_distances(x, int(group["list"].iloc[0]), _matrix(inside["codes"], np.uint8))
     i, j = np.nonzero(far <= radius + inside["error"].to_numpy() + _SLACK)
     near = np.concatenate([np.einsum("ij,ij->i", x[i[s:s + 50_000]], y[j[s:s + 50_000]]) for s in range(0, len(i), 50_000)] or [np.zeros(0)])
@@ -116,12 +122,16 @@ def near_vectors(spark: SparkSession, vectors: DataFrame, cosine: float = 0.9, i
 
     Returns ``vec_id``, ``n_links`` (other rows linked directly), ``component_id``
     (smallest id of the group) and ``kept`` (true for that row), one row per input row.
+    No link below the threshold is returned; of those right at it some in a thousand
+    are missed, closer ones practically never.
     Equal vectors are searched once and counted as often as they occur. A vector
     that is null, zero or of another length than most, or that holds null or
     non-finite components, links with nothing. An empty table gives an empty
     result. Other columns are not read.
     """
     prepare(spark)
+    # Vectors move in the precision they are stored in.
+    kind = "<f4" if vectors.schema[vector_col].dataType.simpleString() == "array<float>" else "<f8"
     given = vectors.select(F.col(id_col).alias("id"), F.col(vector_col).cast("array<double>").alias("v"))
     sizes = given.filter("size(v) > 0").groupBy(F.size("v").alias("size")).count().orderBy(F.desc("count"), "size").first()
     length = sizes["size"] if sizes else 0
@@ -133,14 +143,14 @@ def near_vectors(spark: SparkSession, vectors: DataFrame, cosine: float = 0.9, i
         F.min("id").alias("id"), F.count(F.lit(1)).alias("n"), F.first("v").alias("v")), "vectors")
     count = distinct.count()
     if count:
-        lists = int(min(MAX_LISTS, max(1, 2 * count**0.5)))
+        lists = int(min(MAX_LISTS, max(1, 0.5 * count**0.5)))
         share = min(1.0, _ROWS_PER_LIST * lists / count)
         sample = distinct.filter(F.pmod(F.xxhash64("id"), F.lit(1 << 30)) <= F.lit(int(share * (1 << 30)))).select("id", "v")
         table = sample.toPandas().sort_values("id")
         if not len(table):
             table = distinct.limit(1).toPandas()
         model = Quantiser.fit(_unit(np.stack(table["v"])), lists)
-        found = materialise(spark, _links(spark, distinct, model, cosine), "near")
+        found = materialise(spark, _links(spark, distinct, model, cosine, kind), "near")
         groups = connected_components(spark, found.select("a", "b"))
         links = found.groupBy("a").agg(F.sum("links").alias("links"))
         known = distinct.select("k1", "k2", "id", "n").join(links, F.col("id") == F.col("a"), "left").join(
@@ -158,7 +168,7 @@ def _unit(x: np.ndarray) -> np.ndarray:
     return x / (x**2).sum(1)[:, None] ** 0.5
 
 
-def _links(spark: SparkSession, distinct: DataFrame, model: Quantiser, cosine: float) -> DataFrame:
+def _links(spark: SparkSession, distinct: DataFrame, model: Quantiser, cosine: float, kind: str) -> DataFrame:
     """``(a, b, links)``: links of vector a, and a link path from a to b; summed over ``a`` the links are whole."""
     shared = spark.sparkContext.broadcast(model)
     radius = (2 - 2 * cosine) ** 0.5
@@ -168,8 +178,8 @@ def _links(spark: SparkSession, distinct: DataFrame, model: Quantiser, cosine: f
         for whole in frames:
             for start in range(0, len(whole), 1000):
                 frame = whole.iloc[start:start + 1000]
-                x = _unit(np.stack(frame["v"]))
-                raw = np.array([row.tobytes() for row in x], object)
+                given = np.stack(frame["v"])
+                x, raw = _unit(given), np.array([row.tobytes() for row in given.astype(kind)], object)
                 ids, n = frame["id"].to_numpy(), frame["n"].to_numpy()
                 home, codes, error = quantiser.encode(x)
                 yield pd.DataFrame({"list": home, "id": ids, "n": n, "vector": raw, "codes": [c.tobytes() for c in codes], "error": error})
@@ -181,7 +191,7 @@ def _links(spark: SparkSession, distinct: DataFrame, model: Quantiser, cosine: f
         for frame in whole_groups(frames, keys):
             for _, group in frame.groupby(keys, sort=False):
                 if 0 < group["codes"].notna().sum() < len(group):
-                    yield _search(group, shared.value, cosine)
+                    yield _search(group, shared.value, cosine, kind)
 
     placed = materialise(spark, distinct.select("id", "n", "v").mapInPandas(
         place, "list long, id long, n long, vector binary, codes binary, error double"), "placed")
