@@ -28,7 +28,7 @@ def optimal_inertia(values, k_max):
 
 
 def test_elbow_close_to_optimum(spark, sf001):
-    flows = P.labelled_flows(distinct_flows(spark, sf001, ["label", "packets"])).toPandas()
+    flows = distinct_flows(spark, sf001, ["label", "packets"], P.LABELLED).toPandas()
     want = optimal_inertia(flows["packets"].to_numpy(), 10)
     got = P.elbow_curve(spark, sf001).orderBy("k").toPandas()["inertia"].to_numpy()
     assert abs(got[0] - want[0]) <= 1e-6 * max(1.0, want[0])

@@ -168,3 +168,15 @@ def test_knn_scores_match_brute_force(spark, sf001):
         else:
             p = sum(lab[b] / d for b, d in nbrs) / sum(1 / d for _, d in nbrs)
         assert abs(got[q] - p) < 1e-9
+
+
+def test_real_rows_win_ties_against_synthetic_ones(spark):
+    """Of equally near neighbours the real row counts, so the link between rows 0 and 3 is found."""
+    from tripwire.operators import resample as R
+    rows = [(i, [float(i)], int(i % 5 == 0)) for i in range(40)]
+    out = R.smote(spark.createDataFrame(rows, "id long, features array<double>, label int"), 0.5).collect()
+    real, made = ([r.row_id for r in out if r.synthetic is flag] for flag in (False, True))
+    assert made and min(made) > max(real)
+    at = {0: (0.0, 0), 3: (1.0, 1), min(made): (-1.0, 1), 9: (-1.5, 1)}
+    ends = spark.createDataFrame([(i, [x], label) for i, (x, label) in at.items()], "id long, features array<double>, label int")
+    assert 0 not in {r.id for r in R.tomek_drop(ends, "majority").collect()}

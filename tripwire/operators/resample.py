@@ -16,7 +16,8 @@ from tripwire.operators.neighbours import knn
 from tripwire.operators.position import with_positions
 
 # Synthetic rows have no txid; for neighbour searches after oversampling they
-# get a negative ``row_id`` from a 62-bit hash of (parent, j).
+# get a ``row_id`` above every real one, from a 62-bit hash of (parent, j), so that
+# real rows win ties of equal distance.
 ROW_ID_SPAN = 1 << 62
 
 
@@ -59,7 +60,7 @@ def _interpolate(quota: DataFrame, minority: DataFrame, k: int, seed: int) -> Da
     y = minority.select(F.col("id").alias("rid"), F.col("features").alias("y"))
     j = jobs.join(x, "id").join(nn.withColumnRenamed("qid", "id"), ["id", "rank"]).join(y, "rid")
     feats = F.zip_with("x", "y", lambda a, b: a + F.col("u") * (b - a))
-    row_id = -(F.pmod(F.xxhash64(F.col("id"), F.col("j")), F.lit(ROW_ID_SPAN)) + 1)
+    row_id = F.pmod(F.xxhash64(F.col("id"), F.col("j")), F.lit(ROW_ID_SPAN)) + F.lit(ROW_ID_SPAN)
     return j.select(F.lit(None).cast("long").alias("txid"), F.col("id").alias("parent"),
                     F.lit(True).alias("synthetic"), feats.alias("features"), F.lit(1).alias("label"),
                     row_id.alias("row_id"))

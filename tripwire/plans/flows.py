@@ -40,13 +40,12 @@ def flow_log_normalise(spark: SparkSession, root: str) -> DataFrame:
     return df.select("flow_id", "capture", "seq", *[c for c in df.columns if c not in ("flow_id", "capture", "seq")])
 
 
-def labelled_flows(flows: DataFrame) -> DataFrame:
-    """Flows whose label is not exactly 'Background'."""
-    return flows.filter(~F.col("label").eqNullSafe("Background"))
+# Flows whose label is not exactly 'Background'.
+LABELLED = "NOT (label <=> 'Background')"
 
 
 def non_background_flows(spark: SparkSession, root: str) -> DataFrame:
-    return labelled_flows(distinct_flows(spark, root, ["label"])).select("flow_id", "label")
+    return distinct_flows(spark, root, ["label"], LABELLED).select("flow_id", "label")
 
 
 def _roles(spark: SparkSession, root: str) -> DataFrame:
@@ -54,9 +53,9 @@ def _roles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def infected_peer_frequencies(spark: SparkSession, root: str) -> DataFrame:
-    flows = distinct_flows(spark, root, ["src_addr", "dst_addr", "start_time"])
+    flows = read_table(spark, root, "netflows").select("flow_id", "src_addr", "dst_addr", "start_time")
     infected = _roles(spark, root).filter(F.col("role") == "infected")
-    return peers.peer_frequencies(peers.flows_of_hosts(flows, infected))
+    return peers.peer_frequencies(peers.flows_of_hosts(flows, infected).dropDuplicates(["flow_id", "host"]))
 
 
 def host_peer_frequencies(spark: SparkSession, root: str) -> DataFrame:
@@ -172,7 +171,7 @@ def discretize_flows(flows: DataFrame, categorical: str = "protocol", numeric: s
 
 
 def flow_discretization(spark: SparkSession, root: str) -> DataFrame:
-    flows = labelled_flows(distinct_flows(spark, root, ["start_time", "protocol", "packets", "label"]))
+    flows = distinct_flows(spark, root, ["start_time", "protocol", "packets", "label"], LABELLED)
     out = work_path(spark, "flow_discretization")
     discretize_flows(flows).write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out)
@@ -181,7 +180,7 @@ def flow_discretization(spark: SparkSession, root: str) -> DataFrame:
 def cohorts(spark: SparkSession, root: str, columns: list[str], host: str = FOCUS_HOST) -> DataFrame:
     """Flows tagged ``cohort``: 'infected' (the focus host at either end) and
     'normal' (a normal host at one end, no infected host at the other)."""
-    flows = distinct_flows(spark, root, ["src_addr", "dst_addr", *columns])
+    flows = read_table(spark, root, "netflows").select(*dict.fromkeys(["flow_id", "src_addr", "dst_addr", *columns]))
     roles = _roles(spark, root)
     src_r = roles.select(F.col("host_addr").alias("src_addr"), F.col("role").alias("_sr"))
     dst_r = roles.select(F.col("host_addr").alias("dst_addr"), F.col("role").alias("_dr"))
@@ -191,7 +190,7 @@ def cohorts(spark: SparkSession, root: str, columns: list[str], host: str = FOCU
     infected = (F.col("src_addr") == host) | (F.col("dst_addr") == host)
     tags = F.filter(F.array(F.when(infected, F.lit("infected")), F.when(normal, F.lit("normal"))),
                     lambda x: x.isNotNull())
-    return tagged.withColumn("cohort", F.explode(tags)).drop("_sr", "_dr")
+    return tagged.withColumn("cohort", F.explode(tags)).drop("_sr", "_dr").dropDuplicates(["flow_id", "cohort"])
 
 
 def cohort_flow_stats(spark: SparkSession, root: str) -> DataFrame:
@@ -237,8 +236,7 @@ def code_windows(coded: DataFrame, window: int = 4) -> DataFrame:
 
 def coded_host_flows(spark: SparkSession, root: str) -> DataFrame:
     """Encoded labelled flows with each known host at either end."""
-    flows = labelled_flows(distinct_flows(spark, root, ["start_time", "protocol", "packets", "label",
-                                                        "src_addr", "dst_addr"]))
+    flows = distinct_flows(spark, root, ["start_time", "protocol", "packets", "label", "src_addr", "dst_addr"], LABELLED)
     codes = discretize_flows(flows)
     hosts = peers.flows_of_hosts(flows.select("flow_id", "start_time", "src_addr", "dst_addr"),
                                  _roles(spark, root))
@@ -263,7 +261,7 @@ def perturb(botnet: DataFrame, steps: list[tuple[int, int]] | None = None) -> Da
 
 
 def perturb_flows(spark: SparkSession, root: str) -> DataFrame:
-    flows = distinct_flows(spark, root, ["packets", "bytes", "label"]).filter(F.col("label") == "Botnet")
+    flows = distinct_flows(spark, root, ["packets", "bytes", "label"], "label = 'Botnet'")
     return perturb(flows)
 
 
@@ -334,4 +332,4 @@ def elbow(values: DataFrame, col: str, max_k: int = 10) -> DataFrame:
 
 
 def elbow_curve(spark: SparkSession, root: str, feature: str = "packets") -> DataFrame:
-    return elbow(labelled_flows(distinct_flows(spark, root, ["label", feature])), feature)
+    return elbow(distinct_flows(spark, root, ["label", feature], LABELLED), feature)

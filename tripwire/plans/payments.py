@@ -43,12 +43,11 @@ def card_history(clean: DataFrame, bucket_micros: int = 3_600_000_000) -> DataFr
         Frame("currency", ("card_id", "currencycode"), (30,)),
         Frame("country", ("card_id", "shoppercountry"), (30,)),
     ]
-    tot = trailing_totals(clean, "txid", "creationdate", "amount_eur", frames, bucket_micros)
-    rows = clean.select("txid", "card_id", F.to_date("creationdate").alias("_day"),
-                        _money("amount_eur").alias("_a"))
+    rows = clean.withColumns({"_day": F.to_date("creationdate"), "_a": _money("amount_eur")})
+    tot = trailing_totals(rows, "txid", "creationdate", "amount_eur", frames, bucket_micros, ("card_id", "_day", "_a"))
     day = rows.groupBy("card_id", "_day").agg(F.sum("_a").alias("_ds"), F.count(F.lit(1)).alias("_dc"))
     a = F.col("_a")
-    j = rows.join(day, ["card_id", "_day"]).join(tot, "txid")
+    j = tot.join(day, ["card_id", "_day"])
     return j.select(
         "txid",
         (F.col("card_30_count") - 1).alias("card_count_30d"),
@@ -69,11 +68,10 @@ def card_history(clean: DataFrame, bucket_micros: int = 3_600_000_000) -> DataFr
 
 def merchant_history(clean: DataFrame, bucket_micros: int = 3_600_000_000) -> DataFrame:
     """Each payment's merchant's other takings and payments over 30 and 90 days."""
-    tot = trailing_totals(clean, "txid", "creationdate", "amount_eur",
-                          [Frame("m", ("accountcode",), (30, 90))], bucket_micros)
-    j = clean.select("txid", _money("amount_eur").alias("_a")).join(tot, "txid")
+    tot = trailing_totals(clean.withColumn("_a", _money("amount_eur")), "txid", "creationdate", "amount_eur",
+                          [Frame("m", ("accountcode",), (30, 90))], bucket_micros, ("_a",))
     a = F.col("_a")
-    return j.select(
+    return tot.select(
         "txid",
         _whole((F.col("m_30_sum") - a) / 30).alias("merchant_daily_30d"),
         (F.col("m_30_count") - 1).alias("merchant_count_30d"),

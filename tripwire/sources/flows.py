@@ -86,10 +86,14 @@ def write_parsed_flows(spark: SparkSession, root: str, out: str | None = None) -
     return f"{out}/flows", f"{out}/rejected"
 
 
-def distinct_flows(spark: SparkSession, root: str, columns: list[str] | None = None) -> DataFrame:
-    """Flow records once each. Re-sent copies are identical, so only the needed
-    columns are de-duplicated (pruning happens before the shuffle)."""
+def distinct_flows(spark: SparkSession, root: str, columns: list[str] | None = None,
+                   where: str | None = None) -> DataFrame:
+    """Flow records once each, those that meet the SQL condition ``where`` if given.
+    Re-sent copies are identical, so rows are filtered and columns pruned before
+    the shuffle that de-duplicates them."""
     df = read_table(spark, root, "netflows")
+    if where is not None:
+        df = df.filter(where)
     if columns is not None:
         df = df.select(*dict.fromkeys(["flow_id", *columns]))
     return df.dropDuplicates(["flow_id"])
