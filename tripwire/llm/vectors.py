@@ -86,11 +86,11 @@ class Quantiser:
         return np.nonzero(d - d[np.arange(len(x)), home][:, None] <= 2 * radius * between + _SLACK)
 
     def table_distances(self, x: np.ndarray, home: int, codes: np.ndarray) -> np.ndarray:
-        """Distances from the rows of x to coded members of one list, by table lookup."""
-        total = np.zeros((len(x), len(codes)))
+        """Squared distances from the rows of x to coded members of one list, by table lookup."""
+        total = np.zeros((len(x), len(codes)), np.float32)
         for part, words, code in zip(np.array_split(x - self.coarse[home], _SUBSPACES, axis=1), self.words, codes.T):
-            total += _distances(part, words)[:, code]
-        return total**0.5
+            total += np.take(_distances(part, words).astype(np.float32), code, axis=1)
+        return total
 
 
 def _matrix(column: pd.Series, kind: str) -> np.ndarray:
@@ -104,7 +104,8 @@ def _search(group: pd.DataFrame, model: Quantiser, cosine: float, kind: str) ->
     radius = (2 - 2 * cosine) ** 0.5
     x, y = (_unit(_matrix(side["vector"], kind).astype(float)) for side in (asking, inside))
     far = model.table_distances(x, int(group["list"].iloc[0]), _matrix(inside["codes"], np.uint8))
-    i, j = np.nonzero(far <= radius + inside["error"].to_numpy() + _SLACK)
+    # The tables are in single precision, hence the wider slack; the exact cosine decides.
+    i, j = np.nonzero(far <= ((radius + inside["error"].to_numpy() + 1e-3) ** 2).astype(np.float32))
     near = np.concatenate([np.einsum("ij,ij->i", x[i[s:s + 50_000]], y[j[s:s + 50_000]]) for s in range(0, len(i), 50_000)] or [np.zeros(0)])
     ids, others = asking["id"].to_numpy(), inside["id"].to_numpy()
     keep = (near >= cosine) & (ids[i] != others[j])
