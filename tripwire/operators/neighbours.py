@@ -1,115 +1,174 @@
-"""Exact k-nearest-neighbour join by widening blocks on one axis.
-
-Rows are cut into cells of width W along one feature: by default the one with
-the largest interquartile range, and W sized so that a cell in the middle half
-of the data holds a few dozen rows. (The full span would mislead: a
-heavy-tailed feature such as an amount has a huge span while most rows share a
-few cells.) A query is compared with the rows of its own and the two
-adjacent cells, an equi-join on the cell number, so no pair of rows far apart is
-ever formed. Its k best candidates by (distance, id) are final when at least k
-of them lie closer than the query's margin, the distance from the query to the
-nearest edge of the searched span: any row outside is at least that far along
-the axis alone. Queries that are not yet certain go to the next round with a
-16 times wider W; a query whose span covers every row is always certain. Each
-round's results are written to the shared work folder, so a lost executor
-costs one round, and the pending queries shrink geometrically.
+"""Exact k-nearest-neighbour join in two passes over space cells.
+
+Space is cut into cells of about equal numbers of different vectors: medians of
+a sample of the reference rows, each cut along the feature that spreads most.
+Pass one compares a query with the rows of its own cell, which bounds the
+distance of its k-th neighbour. Pass two compares it with the other cells within
+that bound, so the answer is exact however the sample fell. Equal vectors count
+once: of each, only the k + 1 smallest ids can be in an answer, and queries with
+equal vectors share one search. A value that a third of all rows carry is
+therefore no larger than any other.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripwire.session import work_path
+from tripwire.session import ship_package, work_path
+
+ROWS_PER_CELL = 1024
+# Bounds of the cell directory, which every task holds; more rows only make larger cells.
+MOST_CELLS = 1 << 15
+SAMPLE_PER_CELL = 16
+PAIRS_AT_ONCE = 1 << 21
+
+
+class Cells:
+    """A binary tree of cuts; ``find`` gives the cell of a point, ``within`` all cells near it."""
+
+    def __init__(self, sample: np.ndarray, cells: int) -> None:
+        self.axis, self.cut, self.child = [-1], [0.0], [0]
+        todo = [(0, sample, cells)]
+        while todo:
+            node, rows, parts = todo.pop()
+            if parts < 2 or len(rows) < 2:
+                continue
+            low, high = np.percentile(rows, [10, 90], axis=0)
+            spread = np.where(high > low, high - low, np.ptp(rows, axis=0) * 1e-9)
+            axis = int(np.argmax(spread))
+            values = np.unique(rows[:, axis])
+            if len(values) < 2:
+                continue
+            cut = min(float(np.median(rows[:, axis])), float(values[-2]))
+            left = rows[:, axis] <= cut
+            self.axis[node], self.cut[node], self.child[node] = axis, cut, len(self.axis)
+            for part in (rows[left], rows[~left]):
+                todo.append((len(self.axis), part, parts // 2))
+                self.axis.append(-1)
+                self.cut.append(0.0)
+                self.child.append(0)
+
+    def within(self, x: np.ndarray, radius: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs (row, cell) of every cell that reaches into the row's radius."""
+        rows, cells = [np.empty(0, int)], [np.empty(0, int)]
+        todo = [(0, np.arange(len(x)))]
+        while todo:
+            node, at = todo.pop()
+            if not len(at):
+                continue
+            if self.axis[node] < 0:
+                rows.append(at)
+                cells.append(np.full(len(at), node))
+                continue
+            value, cut = x[at, self.axis[node]], self.cut[node]
+            todo.append((self.child[node], at[value - radius[at] <= cut]))
+            todo.append((self.child[node] + 1, at[value + radius[at] > cut]))
+        return np.concatenate(rows), np.concatenate(cells)
 
-GROWTH = 4
-TARGET_PER_CELL = 32
+    def find(self, x: np.ndarray) -> np.ndarray:
+        rows, cells = self.within(x, np.zeros(len(x)))
+        return cells[np.argsort(rows, kind="stable")]
 
 
-def sq_distance(a: Column, b: Column) -> Column:
-    """Squared Euclidean distance of two equal-length double arrays (JVM-side)."""
-    return F.aggregate(F.zip_with(a, b, lambda x, y: (x - y) * (x - y)), F.lit(0.0), lambda acc, v: acc + v)
+def _matrix(features: pd.Series) -> np.ndarray:
+    return np.stack(features.to_numpy()).astype(float)
 
 
-def widest_axis(refs: DataFrame, features: str, dims: int) -> tuple[int, float]:
-    """Index of the feature with the largest interquartile range among the
-    reference rows, and that range (approximate quantiles; the choice only
-    affects speed, never the result)."""
-    row = refs.agg(*[F.percentile_approx(F.col(features)[i], [0.25, 0.75], 1000).alias(f"q{i}")
-                     for i in range(dims)]).first()
-    iqr = [float(row[f"q{i}"][1] - row[f"q{i}"][0]) if row[f"q{i}"] else 0.0 for i in range(dims)]
-    best = max(range(dims), key=lambda i: iqr[i])
-    return best, iqr[best]
+def _nearest(queries: pd.DataFrame, refs: pd.DataFrame, k: int, apart: str | None) -> pd.DataFrame:
+    """The k nearest of ``refs`` for each query, as (query position, rid, dist) in that order."""
+    refs = refs.sort_values("rid")
+    x, y, ids = _matrix(queries["qf"]), _matrix(refs["rf"]), refs["rid"].to_numpy()
+    found = []
+    step = max(PAIRS_AT_ONCE // len(y), 1)
+    for start in range(0, len(x), step):
+        part = x[start:start + step]
+        dist = np.zeros((len(part), len(y)))
+        for axis in range(x.shape[1]):
+            dist += (part[:, axis, None] - y[None, :, axis]) ** 2
+        dist = np.sqrt(dist)
+        if apart:
+            dist[queries[apart].to_numpy()[start:start + step, None] == refs[apart].to_numpy()[None]] = np.inf
+        last = np.partition(dist, k - 1, axis=1)[:, k - 1] if k < len(y) else np.full(len(part), np.inf)
+        q, r = np.nonzero((dist <= last[:, None]) & np.isfinite(dist))
+        found.append(pd.DataFrame({"q": q + start, "rid": ids[r], "dist": dist[q, r]}))
+    pairs = pd.concat(found).sort_values(["q", "dist", "rid"])
+    return pairs[pairs.groupby("q").cumcount() < k]
 
 
-def knn(queries: DataFrame, refs: DataFrame, k: int, *, qid: str = "qid", qf: str = "qf", rid: str = "rid",
-        rf: str = "rf", exclude_self: bool = True, allow: Column | None = None, axis: int | None = None,
-        dims: int | None = None) -> DataFrame:
-    """``(qid, rid, dist, rank)``: for each query its ``k`` nearest reference rows
-    by Euclidean distance, ties broken by the smaller ``rid``; rank 1..k.
+def knn(queries: DataFrame, refs: DataFrame, k: int, *, exclude_self: bool = True, by: Sequence[str] = (),
+        apart: str | None = None) -> DataFrame:
+    """``(*by, qid, rid, dist, rank)``: for each row of ``queries`` (qid, qf) its ``k``
+    nearest rows of ``refs`` (rid, rf) by Euclidean distance, ties broken by the
+    smaller ``rid``; rank 1..k. A query with fewer than k allowed rows gets all.
 
-    ``exclude_self`` drops pairs with ``qid == rid``; ``allow`` is an extra
-    condition over the query's and the reference's columns (for example,
-    different folds). Other columns of either side are carried into ``allow``
-    only. A query with fewer than k allowed rows gets all of them.
+    ``exclude_self`` drops pairs with ``qid == rid``. Both sides carry the columns
+    ``by``, which must agree (many searches in one call), and ``apart``, which must
+    differ (for example, the fold).
     """
     spark = queries.sparkSession
-    if dims is None:
-        dims = len(refs.select(rf).first()[0] or []) if refs.take(1) else 0
-    if dims == 0:
-        return spark.createDataFrame([], f"{qid} long, {rid} long, dist double, rank int")
-    iqr = None
-    if axis is None:
-        axis, iqr = widest_axis(refs, rf, dims)
-    st = refs.agg(F.min(F.col(rf)[axis]).alias("lo"), F.max(F.col(rf)[axis]).alias("hi"),
-                  F.count(F.lit(1)).alias("n")).first()
-    lo_all, hi_all, n = float(st["lo"]), float(st["hi"]), int(st["n"])
-    if iqr:
-        width = max(iqr * TARGET_PER_CELL / max(n / 2, 1), 1e-9)
-    else:
-        width = max((hi_all - lo_all) * TARGET_PER_CELL / max(n, 1), 1e-9)
-
-    out_path = work_path(spark, "knn")
-    pending = queries
-    first = True
-    while True:
-        qa = F.col(qf)[axis]
-        q = pending.withColumn("_qcell", F.floor(qa / F.lit(width)).cast("long"))
-        span_lo = (F.col("_qcell") - 1) * F.lit(width)
-        span_hi = (F.col("_qcell") + 2) * F.lit(width)
-        covers = (span_lo <= F.lit(lo_all)) & (span_hi > F.lit(hi_all))
-        q = q.withColumn("_margin", F.when(covers, F.lit(float("inf"))).otherwise(F.least(qa - span_lo,
-                                                                                          span_hi - qa)))
-        qx = q.withColumn("_cell", F.explode(F.array(F.col("_qcell") - 1, F.col("_qcell"), F.col("_qcell") + 1)))
-        r = refs.withColumn("_cell", F.floor(F.col(rf)[axis] / F.lit(width)).cast("long"))
-        pairs = qx.join(r, "_cell")
-        cond = F.lit(True)
-        if exclude_self:
-            cond = cond & (F.col(qid) != F.col(rid))
-        if allow is not None:
-            cond = cond & allow
-        # Only pairs inside the query's margin can be part of a certain answer,
-        # so the rest never reach the sort.
-        pairs = pairs.filter(cond).select(qid, rid, "_margin", F.sqrt(sq_distance(F.col(qf), F.col(rf))).alias("dist"))
-        pairs = pairs.filter(F.col("dist") < F.col("_margin")).drop("_margin")
-        w = Window.partitionBy(qid).orderBy("dist", rid)
-        ranked = pairs.withColumn("rank", F.row_number().over(w).cast("int")).filter(F.col("rank") <= k)
-        round_path = work_path(spark, "knn-round")
-        ranked.write.parquet(round_path)
-        ranked = spark.read.parquet(round_path)
-
-        found = ranked.groupBy(qid).agg(F.count(F.lit(1)).alias("_found"))
-        status = q.join(found, qid, "left").withColumn(
-            "_ok", covers | (F.coalesce(F.col("_found"), F.lit(0)) >= k))
-        status_path = work_path(spark, "knn-status")
-        status.select(qid, "_ok").write.parquet(status_path)
-        status = spark.read.parquet(status_path)
-
-        done = ranked.join(status.filter("_ok").select(qid), qid, "left_semi")
-        done.write.mode("overwrite" if first else "append").parquet(out_path)
-        first = False
-        pending = pending.join(status.filter(~F.col("_ok")).select(qid), qid, "left_semi")
-        if pending.isEmpty():
-            break
-        width *= GROWTH
-    return spark.read.parquet(out_path)
+    ship_package(spark)
+    by, same = list(by), [*by, *([apart] if apart else [])]
+    out_type = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in queries.select(*same, "qf").schema)
+    need = k + 1 if exclude_self else k
+
+    turn = F.row_number().over(Window.partitionBy(*same, "rf").orderBy("rid"))
+    different = refs.select(*same, "rid", "rf").withColumn("turn", turn).filter(F.col("turn") <= need)
+    ref_path = work_path(spark, "knn-refs")
+    different.write.parquet(ref_path)
+    different = spark.read.parquet(ref_path)
+    firsts = different.filter("turn = 1")
+    sizes = firsts.groupBy(*by).count().agg(F.max("count"), F.sum("count")).first()
+    cells = min(max(int(sizes[0] or 0) // ROWS_PER_CELL, 1), MOST_CELLS)
+    share = min(1.0, cells * SAMPLE_PER_CELL * 4 / max(int(sizes[1] or 0), 1))
+    sample = firsts.sample(share, seed=0).select("rf").toPandas()["rf"] if cells > 1 else []
+    tree = Cells(_matrix(sample) if len(sample) else np.empty((0, 1)), 1 << (cells - 1).bit_length())
+
+    @F.pandas_udf("int")
+    def cell_of(features: pd.Series) -> pd.Series:
+        return pd.Series(tree.find(_matrix(features)) if len(features) else [], dtype="int32")
+
+    def compare(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
+        names = [*same, "qf", "cell", "near"]
+        if left.empty:
+            return pd.DataFrame(columns=names)
+        near = [[] for _ in range(len(left))]
+        if len(right):
+            pairs = _nearest(left, right, need, apart)
+            for q, rid, dist in zip(pairs["q"], pairs["rid"].tolist(), pairs["dist"].tolist()):
+                near[q].append({"dist": dist, "rid": rid})
+        return left.assign(near=near)[names]
+
+    def others(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            if len(batch):
+                # A hair more than the bound, as distances are rounded.
+                radius = np.array([n[need - 1]["dist"] * (1 + 1e-9) if len(n) >= need else np.inf for n in batch["near"]])
+                rows, cell = tree.within(_matrix(batch["qf"]), radius)
+                more = batch.iloc[rows].assign(home=batch["cell"].to_numpy()[rows], cell=cell.astype("int32"))
+                yield more[more["cell"] != more["home"]][[*same, "qf", "cell"]]
+
+    placed = different.withColumn("cell", cell_of("rf")).drop("turn")
+    near_type = f"{out_type}, cell int, near array<struct<dist: double, rid: bigint>>"
+
+    def search(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*by, "cell").cogroup(placed.groupBy(*by, "cell")).applyInPandas(compare, near_type)
+
+    path = work_path(spark, "knn-near")
+    search(queries.select(*same, "qf").distinct().withColumn("cell", cell_of("qf"))).write.parquet(path)
+    near = spark.read.parquet(path)
+    if len(tree.axis) > 1:
+        near = near.unionByName(search(near.mapInPandas(others, f"{out_type}, cell int")))
+        near = near.groupBy(*same, "qf").agg(F.flatten(F.collect_list("near")).alias("near"))
+    best = F.slice(F.array_sort("near"), 1, need)
+    allowed = F.filter(best, lambda n: n["rid"] != F.col("qid")) if exclude_self else best
+    answer = queries.select(*same, "qid", "qf").join(near, [*same, "qf"]).select(
+        *by, "qid", F.posexplode(F.slice(allowed, 1, k)).alias("at", "n"))
+    found = work_path(spark, "knn")
+    answer.select(*by, "qid", F.col("n.rid").alias("rid"), F.col("n.dist").alias("dist"),
+                  (F.col("at") + 1).cast("int").alias("rank")).write.parquet(found)
+    return spark.read.parquet(found)

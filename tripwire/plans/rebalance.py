@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripwire.operators import encode, resample
+from tripwire.operators.neighbours import knn
 from tripwire.plans.payments import CATEGORY_COLUMNS, assign_folds
 from tripwire.session import work_path
 from tripwire.sources.payments import clean_payments
@@ -100,10 +101,9 @@ def knn_scores(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
     clean = clean_payments(spark, root)
     folds = assign_folds(clean).select(F.col("txid").alias("id"), "fold")
     m = written(spark, feature_matrix(clean, CLASSIFIER_FEATURES).join(folds, "id"), "knn-matrix")
-    q = m.select(F.col("id").alias("qid"), F.col("features").alias("qf"), F.col("fold").alias("qfold"))
-    r = m.select(F.col("id").alias("rid"), F.col("features").alias("rf"), F.col("fold").alias("rfold"))
-    from tripwire.operators.neighbours import knn
-    nn = knn(q, r, k, allow=F.col("qfold") != F.col("rfold"))
+    q = m.select(F.col("id").alias("qid"), F.col("features").alias("qf"), "fold")
+    r = m.select(F.col("id").alias("rid"), F.col("features").alias("rf"), "fold")
+    nn = knn(q, r, k, apart="fold")
     nn = nn.join(m.select(F.col("id").alias("rid"), F.col("label").alias("rlabel")), "rid")
     p = resample.knn_vote(nn)
     return m.select(F.col("id").alias("txid"), "fold").join(p.withColumnRenamed("qid", "txid"), "txid", "left").select(
