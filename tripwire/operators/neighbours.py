@@ -155,8 +155,12 @@ def knn(queries: DataFrame, refs: DataFrame, k: int, *, exclude_self: bool = Tru
     placed = different.withColumn("cell", cell_of("rf")).drop("turn")
     near_type = f"{out_type}, cell int, near array<struct<dist: double, rid: bigint>>"
 
+    # A stated count, as few bytes here are much work and would be merged into few tasks.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+
     def search(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*by, "cell").cogroup(placed.groupBy(*by, "cell")).applyInPandas(compare, near_type)
+        left, right = (side.repartition(tasks, *by, "cell").groupBy(*by, "cell") for side in (rows, placed))
+        return left.cogroup(right).applyInPandas(compare, near_type)
 
     path = work_path(spark, "knn-near")
     search(queries.select(*same, "qf").distinct().withColumn("cell", cell_of("qf"))).write.parquet(path)

@@ -4,6 +4,9 @@ comparisons of classifiers and of rebalancing methods."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -11,6 +14,7 @@ from pyspark.sql import functions as F
 from tripwire.operators import classify as C
 from tripwire.operators import resample
 from tripwire.operators.neighbours import knn
+from tripwire.operators.trees import fit_models, score_models
 from tripwire.plans.payments import assign_folds
 from tripwire.plans.rebalance import CLASSIFIER_FEATURES, REBALANCE_FEATURES, feature_matrix, written
 from tripwire.sources.payments import clean_payments
@@ -31,15 +35,14 @@ def _out(scores: DataFrame) -> DataFrame:
     return scores.select(F.col("id").alias("txid"), "fold", "probability", "prediction")
 
 
-def knn_vote_scores(train: DataFrame, test: DataFrame, k: int = 3) -> DataFrame:
-    """Inverse-distance k-nearest-neighbour probabilities of ``test`` rows among ``train``."""
-    q = test.select(F.col("id").alias("qid"), F.col("features").alias("qf"))
-    r = train.select(F.col("id").alias("rid"), F.col("features").alias("rf"))
-    nn = knn(q, r, k, exclude_self=False).join(train.select(F.col("id").alias("rid"), F.col("label").alias("rlabel")),
-                                                "rid")
-    p = resample.knn_vote(nn)
-    return test.select("id", "fold").join(p.withColumnRenamed("qid", "id"), "id", "left").withColumn(
-        "prediction", (F.col("probability") > 0.5).cast("int"))
+def knn_vote_scores(train: DataFrame, m: DataFrame, k: int = 3) -> DataFrame:
+    """``(id, probability)``: inverse-distance k-nearest-neighbour vote on each row of
+    ``m`` among the rows of ``train`` whose ``held`` is its fold."""
+    q = m.select(F.col("fold").alias("held"), F.col("id").alias("qid"), F.col("features").alias("qf"))
+    r = train.select("held", F.col("id").alias("rid"), F.col("features").alias("rf"))
+    nn = knn(q, r, k, exclude_self=False, by=["held"])
+    nn = nn.join(train.select("held", F.col("id").alias("rid"), F.col("label").alias("rlabel")), ["held", "rid"])
+    return resample.knn_vote(nn).withColumnRenamed("qid", "id")
 
 
 def gaussian_bayes_scores(spark: SparkSession, root: str) -> DataFrame:
@@ -51,13 +54,8 @@ def logistic_scores(spark: SparkSession, root: str) -> DataFrame:
 
 
 def tree_ensemble_scores(spark: SparkSession, root: str) -> DataFrame:
-    m = fold_matrix(spark, root)
-    parts = [_out(C.fitted_trees(m, name, balanced=(name == "decision_tree"))).select(F.lit(name).alias("model"), "*")
-             for name in TREE_MODELS]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    scores = C.tree_scores(fold_matrix(spark, root), TREE_MODELS)
+    return scores.select("model", F.col("id").alias("txid"), "fold", "probability", "prediction")
 
 
 def soft_vote(parts: list[DataFrame]) -> DataFrame:
@@ -74,29 +72,38 @@ def soft_vote_scores(spark: SparkSession, root: str) -> DataFrame:
     return soft_vote([knn_scores(spark, root), logistic_scores(spark, root), gaussian_bayes_scores(spark, root)])
 
 
-def roc_points(scored: DataFrame, score: str = "probability", label: str = "label") -> DataFrame:
-    """``(threshold, fpr, tpr, precision, auc)`` for each distinct score and +inf.
+SCORE_RANGES = 64
+
+
+def roc_points(scored: DataFrame, score: str = "probability", label: str = "label", by: Sequence[str] = ()) -> DataFrame:
+    """``(*by, threshold, fpr, tpr, precision, auc)`` for each distinct score and +inf.
 
-    Rows are first counted per distinct score (a map-side combined aggregate);
-    the running sums run over that much smaller table."""
-    per = scored.groupBy(F.col(score).alias("threshold")).agg(
+    Rows are first counted per distinct score. Running sums then go over ranges of
+    scores, each starting from the counts of the higher ranges."""
+    per = scored.groupBy(*by, F.col(score).alias("threshold")).agg(
         F.count_if(F.col(label) == 1).alias("_p"), F.count_if(F.col(label) != 1).alias("_n"))
-    inf = scored.sparkSession.createDataFrame([(float("inf"), 0, 0)], "threshold double, _p long, _n long")
-    per = per.unionByName(inf).groupBy("threshold").agg(F.sum("_p").alias("_p"), F.sum("_n").alias("_n"))
-    w = Window.orderBy(F.col("threshold").desc()).rowsBetween(Window.unboundedPreceding, 0)
-    tot = Window.partitionBy()
-    p_all, n_all = F.sum("_p").over(tot), F.sum("_n").over(tot)
-    cum = per.select("threshold", F.sum("_p").over(w).alias("tp"), F.sum("_n").over(w).alias("fp"),
-                     p_all.alias("P"), n_all.alias("N"))
-    pts = cum.select("threshold", F.try_divide(F.col("fp"), F.col("N")).alias("fpr"),
-                     F.try_divide(F.col("tp"), F.col("P")).alias("tpr"),
-                     F.when(F.col("tp") + F.col("fp") == 0, 1.0).otherwise(
-                         F.col("tp") / (F.col("tp") + F.col("fp"))).alias("precision"), "P", "N")
-    step = Window.orderBy(F.col("threshold").desc())
-    area = (F.col("fpr") - F.lag("fpr").over(step)) * (F.col("tpr") + F.lag("tpr").over(step)) / 2
-    with_area = pts.withColumn("_a", area)
-    auc = F.when((F.max("P").over(tot) > 0) & (F.max("N").over(tot) > 0), F.sum("_a").over(tot))
-    return with_area.select("threshold", "fpr", "tpr", "precision", auc.alias("auc"))
+    edges = sorted(set(per.approxQuantile("threshold", [i / SCORE_RANGES for i in range(1, SCORE_RANGES)], 0.005)))
+    higher = F.size(F.filter(F.array(*[F.lit(e) for e in edges]).cast("array<double>"), lambda e: e > F.col("threshold")))
+    run = Window.partitionBy(*by, "_range").orderBy(F.col("threshold").desc()).rowsBetween(Window.unboundedPreceding, 0)
+    inside = per.withColumn("_range", higher).withColumns({"_tp": F.sum("_p").over(run), "_fp": F.sum("_n").over(run)})
+    # Each distinct score adds a trapezoid as wide as its label-0 rows.
+    area = F.col("_n") * (F.col("_tp") - F.col("_p") / 2)
+    ranges = inside.groupBy(*by, "_range").agg(F.sum("_p").alias("_rp"), F.sum("_n").alias("_rn"), F.sum(area).alias("_ra"))
+    all_ranges = Window.partitionBy(*by)
+    before = all_ranges.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = ranges.select(*by, "_range", "_rn", "_ra", F.coalesce(F.sum("_rp").over(before), F.lit(0)).alias("_p0"),
+                           F.coalesce(F.sum("_rn").over(before), F.lit(0)).alias("_n0"),
+                           F.sum("_rp").over(all_ranges).alias("P"), F.sum("_rn").over(all_ranges).alias("N"))
+    auc = F.try_divide(F.sum(F.col("_ra") + F.col("_rn") * F.col("_p0")).over(all_ranges), F.col("P").cast("double") * F.col("N"))
+    ranges = ranges.withColumn("auc", auc)
+    tp, fp = F.col("_tp") + F.col("_p0"), F.col("_fp") + F.col("_n0")
+    points = inside.join(ranges, [*by, "_range"]).select(*by, "threshold", tp.alias("tp"), fp.alias("fp"), "P", "N", "auc")
+    none = ranges.select(*by, F.lit(float("inf")).alias("threshold"), F.lit(0).cast("long").alias("tp"),
+                         F.lit(0).cast("long").alias("fp"), "P", "N", "auc").dropDuplicates([*by, "threshold"])
+    flagged = F.col("tp") + F.col("fp")
+    return points.unionByName(none).select(
+        *by, "threshold", F.try_divide("fp", "N").alias("fpr"), F.try_divide("tp", "P").alias("tpr"),
+        F.when(flagged == 0, 1.0).otherwise(F.try_divide("tp", flagged)).alias("precision"), "auc")
 
 
 def score_roc_curve(spark: SparkSession, root: str) -> DataFrame:
@@ -141,8 +148,8 @@ def class_weighted_tree_rules(spark: SparkSession, root: str, depth: int = 3) ->
         f = names[split.featureIndex()]
         if hasattr(split, "threshold"):
             t = split.threshold()
-            walk(node.leftChild(), conds + [f"{f} <= {t:g}"], level + 1)
-            walk(node.rightChild(), conds + [f"{f} > {t:g}"], level + 1)
+            walk(node.leftChild(), conds + [f"{f} <= {t!r}"], level + 1)
+            walk(node.rightChild(), conds + [f"{f} > {t!r}"], level + 1)
         else:
             cats = list(split.leftCategories())
             walk(node.leftChild(), conds + [f"{f} in {cats}"], level + 1)
@@ -180,47 +187,40 @@ def _counts(scored: DataFrame, keys: list[str]) -> DataFrame:
 SAMPLERS = ["smote", "adasyn", "tomek_links", "one_sided_selection", "edited_neighbours", "smote_tomek", "smote_enn"]
 
 
-def resampled(train: DataFrame, sampler: str, ratio: float = 0.3) -> DataFrame:
-    """Training rows ``(id, features, label)`` after a rebalancing method."""
-    m = train.select("id", "features", "label")
-    if sampler in ("smote", "adasyn", "smote_tomek", "smote_enn"):
-        fn = resample.smote if sampler != "adasyn" else resample.adasyn
-        over = written(train.sparkSession, fn(m, ratio), "resampled").select(
-            F.col("row_id").alias("id"), "features", "label")
-        if sampler == "smote_tomek":
-            return resample.tomek_drop(over, "both")
-        if sampler == "smote_enn":
-            return resample.edited_keep(over, 3, "both")
-        return over
-    if sampler == "tomek_links":
-        return resample.tomek_drop(m, "majority")
-    if sampler == "one_sided_selection":
-        return resample.one_sided_selection(m)
-    if sampler == "edited_neighbours":
-        return resample.edited_keep(m, 3, "majority")
-    raise ValueError(sampler)
+def resampled(train: DataFrame, samplers: list[str], ratio: float = 0.3) -> DataFrame:
+    """Training rows ``(sampler, held, id, features, label)`` after each rebalancing
+    method, applied apart to the training rows of every held-out fold."""
+    by, spark = ["held"], train.sparkSession
+    m = written(spark, train.select("held", "id", "features", "label"), "train")
+
+    def oversampled(fn) -> DataFrame:
+        rows = fn(m, ratio, by=by).select("held", F.col("row_id").alias("id"), "features", "label")
+        return written(spark, rows, "oversampled")
+
+    smote = oversampled(resample.smote) if {"smote", "smote_tomek", "smote_enn"} & set(samplers) else None
+    methods = {
+        "smote": lambda: smote,
+        "adasyn": lambda: oversampled(resample.adasyn),
+        "tomek_links": lambda: resample.tomek_drop(m, "majority", by),
+        "one_sided_selection": lambda: resample.one_sided_selection(m, by=by),
+        "edited_neighbours": lambda: resample.edited_keep(m, 3, "majority", by),
+        "smote_tomek": lambda: resample.tomek_drop(smote, "both", by),
+        "smote_enn": lambda: resample.edited_keep(smote, 3, "both", by),
+    }
+    parts = [methods[s]().select(F.lit(s).alias("sampler"), "held", "id", "features", "label") for s in samplers]
+    return written(spark, reduce(DataFrame.unionByName, parts), "resampled")
 
 
 def sampler_comparison(spark: SparkSession, root: str, samplers: list[str] | None = None) -> DataFrame:
     """Pooled out-of-fold confusion counts per (sampler, model); each training
     fold is resampled, the held-out fold never is."""
+    samplers, keys = samplers or SAMPLERS, ["sampler", "held"]
     m = fold_matrix(spark, root, REBALANCE_FEATURES, shuffled=True)
-    parts = []
-    for f in C.folds_of(m):
-        test = m.filter(F.col("fold") == f)
-        for s in samplers or SAMPLERS:
-            train = written(spark, resampled(m.filter(F.col("fold") != f), s), "train").withColumn("fold", F.lit(-1))
-            tr = C._vec(C.balanced_weights(train))
-            for name, est in (("decision_tree", C.tree_model("decision_tree", balanced=True)),
-                              ("random_forest", C.tree_model("random_forest_balanced", balanced=True))):
-                pred = est.fit(tr).transform(C._vec(test))
-                parts.append(C._scored(pred, C.prob1()).select(
-                    F.lit(s).alias("sampler"), F.lit(name).alias("model"), "id", "prediction"))
-    scored = parts[0]
-    for p in parts[1:]:
-        scored = scored.unionByName(p)
-    scored = written(spark, scored, "sampler-scores").join(m.select("id", "label"), "id")
-    return _counts(scored, ["sampler", "model"])
+    trees = fit_models(resampled(C.training_copies(m), samplers), keys, ["decision_tree", "random_forest_balanced"])
+    asked = m.withColumn("held", F.col("fold")).withColumn("sampler", F.explode(F.array(*[F.lit(s) for s in samplers])))
+    scored = score_models(asked, trees, keys, keep=["label"])
+    return _counts(scored.select("sampler", F.regexp_replace("model", "_balanced$", "").alias("model"), "label",
+                                 (F.col("probability") > 0.5).cast("int").alias("prediction")), ["sampler", "model"])
 
 
 def fraud_classifier_comparison(spark: SparkSession, root: str, ratio: float = 0.5) -> DataFrame:
@@ -228,33 +228,22 @@ def fraud_classifier_comparison(spark: SparkSession, root: str, ratio: float = 0
     each fitted on a SMOTE-oversampled copy of the other nine folds."""
     m = fold_matrix(spark, root)
     dims = len(CLASSIFIER_FEATURES)
-    parts = []
+    train = resampled(C.training_copies(m), ["smote"], ratio).drop("sampler")
+    trees = fit_models(train, ["held"], ["adaboost", "random_forest", "extra_trees", "gradient_boosting"])
+    parts = [score_models(m.withColumn("held", F.col("fold")), trees, ["held"]).select(
+        F.col("model").alias("classifier"), "id", "probability"),
+        knn_vote_scores(train, m).select(F.lit("knn").alias("classifier"), "id", "probability")]
     for f in C.folds_of(m):
-        test = m.filter(F.col("fold") == f)
-        train = written(spark, resampled(m.filter(F.col("fold") != f), "smote", ratio), "train").withColumn(
-            "fold", F.lit(-1))
-        got = {"knn": knn_vote_scores(train, test),
-               "gaussian_bayes": C.gaussian_bayes_score(test, C.gaussian_bayes_fit(train, dims), dims)}
-        tr_s, te_s = C.robust_scaled(train, train, dims), C.robust_scaled(train, test, dims)
-        got["logistic"] = C.logistic_fit_score(tr_s, te_s)
-        for name in ["adaboost", "random_forest", "extra_trees", "gradient_boosting"]:
-            pred = C.tree_model(name).fit(C._vec(train)).transform(C._vec(test))
-            got[name] = C._scored(pred, C.prob1())
-        for name, sc in got.items():
-            parts.append(sc.select(F.lit(name).alias("classifier"), "id", "probability"))
-    scored = parts[0]
-    for p in parts[1:]:
-        scored = scored.unionByName(p)
-    scored = written(spark, scored, "classifier-scores")
+        rows, test = train.filter(F.col("held") == f), m.filter(F.col("fold") == f)
+        bayes = C.gaussian_bayes_score(test, C.gaussian_bayes_fit(rows, dims), dims)
+        logistic = C.logistic_fit_score(C.robust_scaled(rows, rows, dims), C.robust_scaled(rows, test, dims))
+        parts += [scores.select(F.lit(name).alias("classifier"), "id", "probability")
+                  for name, scores in (("gaussian_bayes", bayes), ("logistic", logistic))]
+    scored = written(spark, reduce(DataFrame.unionByName, parts), "classifier-scores")
     vote = scored.filter(F.col("classifier").isin("knn", "logistic", "gaussian_bayes")).groupBy("id").agg(
         F.avg("probability").alias("probability")).select(F.lit("soft_vote").alias("classifier"), "id", "probability")
-    allsc = scored.unionByName(vote).join(m.select("id", "label"), "id").withColumn(
+    judged = scored.unionByName(vote).join(m.select("id", "label"), "id").withColumn(
         "prediction", (F.col("probability") > 0.5).cast("int"))
-    counts = _counts(allsc, ["classifier"])
-    aucs = None
-    for name in ["knn", "logistic", "gaussian_bayes", "adaboost", "random_forest", "extra_trees",
-                 "gradient_boosting", "soft_vote"]:
-        a = roc_points(allsc.filter(F.col("classifier") == name)).select(F.lit(name).alias("classifier"),
-                                                                           "auc").limit(1)
-        aucs = a if aucs is None else aucs.unionByName(a)
-    return counts.join(aucs, "classifier").select("classifier", "tp", "fp", "fn", "tn", "precision", "recall", "auc")
+    areas = roc_points(judged, by=["classifier"]).filter(F.col("threshold") == float("inf")).select("classifier", "auc")
+    return _counts(judged, ["classifier"]).join(areas, "classifier").select(
+        "classifier", "tp", "fp", "fn", "tn", "precision", "recall", "auc")
