@@ -111,3 +111,11 @@ def test_sampler_comparison_laws(spark, sf001, folded):
     assert len(out) == 4
     assert ((out["tp"] + out["fn"]) == (y == 1).sum()).all()
     assert ((out["fp"] + out["tn"]) == (y == 0).sum()).all()
+
+
+def test_classifier_comparison_laws(spark, sf001, folded):
+    ids, x, y, _ = folded
+    out = K.fraud_classifier_comparison(spark, sf001).toPandas()
+    assert len(out) == 8 and out["auc"].between(0, 1).all()
+    assert ((out["tp"] + out["fn"]) == (y == 1).sum()).all()
+    assert ((out["fp"] + out["tn"]) == (y == 0).sum()).all()
