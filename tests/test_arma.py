@@ -2,6 +2,7 @@
 autocorrelation bounds and score every test hour once."""
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from tripwire.plans import arma as A
 from tripwire.plans import plant_models as M
@@ -18,14 +19,17 @@ def _simulate(phi, theta, n, seed=1):
 
 def test_hannan_rissanen_recovers_planted_model():
     x, _ = _simulate(0.6, 0.3, 20000)
-    phi, theta = A.hannan_rissanen(x, 1, 1)
+    phi, theta = A.hannan_rissanen(x, [(0, 2), (1, 1), (2, 0)])[1]
     assert abs(phi[0] - 0.6) < 0.05 and abs(theta[0] - 0.3) < 0.05
 
 
 def test_residuals_recover_innovations():
     x, e = _simulate(0.5, 0.4, 500)
-    r = A.residuals(x, np.array([0.5]), np.array([0.4]))
-    assert np.allclose(r[50:], e[50:], atol=1e-6)
+    r = A.residuals(x, [(np.array([0.5]), np.array([0.4])), (np.array([0.3, 0.2]), np.array([0.1, 0.0, -0.2]))])
+    assert np.allclose(r[50:, 0], e[50:], atol=1e-6)
+    for t in range(3, 500):
+        forecast = 0.3 * x[t - 1] + 0.2 * x[t - 2] + 0.1 * r[t - 1, 1] - 0.2 * r[t - 3, 1]
+        assert abs(r[t, 1] - (x[t] - forecast)) < 1e-9
 
 
 def test_bounds_match_autocorrelation_job(spark, sf001):
@@ -33,13 +37,20 @@ def test_bounds_match_autocorrelation_job(spark, sf001):
               for r in M.acf_pacf(spark, sf001).filter("lag = 0").collect()}
     for r in A.arma_order_search(spark, sf001).collect():
         pb, qb = bounds[(r["site"], r["sensor"])]
-        assert (r["p_bound"], r["q_bound"]) == (max(pb, 1), max(qb, 1))
+        assert (r["p_bound"], r["q_bound"]) == ((pb, qb) if pb and qb else (1, 1))
         assert 1 <= r["p"] <= r["p_bound"] and 1 <= r["q"] <= r["q_bound"]
 
 
-def test_alarms_cover_test_hours(spark, sf001):
-    from pyspark.sql import functions as F
+def test_saved_orders_are_the_searched_ones_and_steer_the_alarms(spark, odd, tmp_path):
+    found = A.arma_order_search(spark, odd).select("site", "sensor", "p", "q")
+    assert sorted(A.arma_saved_orders(spark, odd).collect()) == sorted(found.collect())
+    path = str(tmp_path / "orders")
+    A.save_orders(found.withColumn("p", F.lit(1)).withColumn("q", F.lit(1)), path)
+    assert {(r["p"], r["q"]) for r in A.read_orders(spark, path).collect()} == {(1, 1)}
+    assert A.arma_residual_alarms(spark, odd, path).count() == A.arma_residual_alarms(spark, odd).count()
+
 
+def test_alarms_cover_test_hours(spark, sf001):
     from tripwire.plans.plants import sensor_readings_long
 
     out = A.arma_residual_alarms(spark, sf001)

@@ -121,3 +121,11 @@ def test_compare_detectors_rows(spark, sf001):
     hours = merged.iloc[0][["tp", "fp", "fn", "tn"]].sum()
     assert ((merged["tp"] + merged["fn"]) <= hours).all()
     assert out["score"].dropna().between(-1, 1).all()
+
+
+def test_site_scores_count_every_alarm_row(spark, odd):
+    alarms = M.pca_residual_alarms(spark, odd).toPandas().groupby("site")
+    out = M.pca_residual_alarms_sites(spark, odd).toPandas().set_index("site")
+    assert sorted(out.index) == sorted(alarms.groups)
+    assert out[["tp", "fp", "fn", "tn"]].sum(axis=1).to_dict() == alarms.size().to_dict()
+    assert (out["tp"] + out["fp"]).to_dict() == alarms["flag"].sum().to_dict()

@@ -1,25 +1,31 @@
-"""ARMA detector for plant signals: order search on calib within bounds from
-train autocorrelations, a Hannan-Rissanen fit on train, one-step residuals per
-split with fixed parameters, and alarms above the largest calib attack residual.
+"""ARMA detector for plant signals: an order search on calib within bounds from
+train autocorrelations, saved orders, a Hannan-Rissanen fit on train, and alarms
+above the largest calib attack residual.
 
 One grouped pandas step per (site, signal): a group is one signal of one plant
 over its splits, bounded by the plant's hours, and the number of groups grows
-with plants and signals. Fitting uses least squares only (Hannan-Rissanen), so
-coefficients differ somewhat from an exact likelihood fit.
+with plants and signals. All orders of a signal are fitted from one matrix of
+products, and their residuals are found in one pass through time. Fitting uses
+least squares only, so coefficients differ somewhat from an exact likelihood fit.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tripwire.session import ship_package, work_path
+from tripwire.session import ship_package, work_path, written
 from tripwire.sources.plants import readings_long
 from tripwire.sources.tables import DETECTOR_SIGNALS
 
 MAX_LAG = 20
 
+Fit = tuple[np.ndarray, np.ndarray]
+
 
 def _lagged(x: np.ndarray, lags: int, start: int) -> np.ndarray:
     return np.column_stack([x[start - j: len(x) - j] for j in range(1, lags + 1)]) if lags else np.empty(
@@ -28,7 +34,7 @@ def _lagged(x: np.ndarray, lags: int, start: int) -> np.ndarray:
 
 def order_bounds(x: np.ndarray, max_lag: int = MAX_LAG) -> tuple[int, int]:
     """(p_bound, q_bound): first lag whose signed PACF / ACF is below
-    1.96/sqrt(n), minus one; 19 when none; a zero bound becomes 1."""
+    1.96/sqrt(n), minus one; 19 when none. If either is 0, both become 1."""
     n = len(x)
     d = x - x.mean()
     den = float((d * d).sum())
@@ -44,45 +50,48 @@ def order_bounds(x: np.ndarray, max_lag: int = MAX_LAG) -> tuple[int, int]:
         if np.linalg.lstsq(xb, x[k:], rcond=None)[0][-1] < lim:
             p = k - 1
             break
-    return max(p, 1), max(q, 1)
+    return (p, q) if p and q else (1, 1)
 
 
-def hannan_rissanen(x: np.ndarray, p: int, q: int) -> tuple[np.ndarray, np.ndarray] | None:
-    """Zero-mean ARMA(p, q) by two least-squares stages: a long AR for the
-    innovations, then x_t on its own and the innovations' lags."""
-    n = len(x)
-    m = max(p, q) + 10
-    if n <= 2 * m + p + q + 2:
+def hannan_rissanen(x: np.ndarray, orders: Sequence[tuple[int, int]]) -> list[Fit] | None:
+    """Zero-mean ARMA coefficients for each (p, q) by two least-squares stages: a long
+    AR for the innovations, then x_t on its own and the innovations' lags. None when
+    the series is too short for the largest order."""
+    top_p, top_q = (max(o[i] for o in orders) for i in (0, 1))
+    n, m = len(x), max(top_p, top_q) + 10
+    if n <= 2 * m + top_p + top_q + 2:
         return None
-    a = np.linalg.lstsq(_lagged(x, m, m), x[m:], rcond=None)[0]
     e = np.zeros(n)
-    e[m:] = x[m:] - _lagged(x, m, m) @ a
-    s = m + max(p, q)
-    xb = np.column_stack([_lagged(x, p, s) if p else np.empty((n - s, 0)),
-                          _lagged(e, q, s) if q else np.empty((n - s, 0))])
-    coef = np.linalg.lstsq(xb, x[s:], rcond=None)[0]
-    return coef[:p], coef[p:]
-
-
-def residuals(x: np.ndarray, phi: np.ndarray, theta: np.ndarray) -> np.ndarray:
-    """One-step errors e_t = x_t - forecast from t - 1 with fixed parameters,
-    the filter restarted at the series start (earlier values taken as 0)."""
-    p, q = len(phi), len(theta)
-    e = np.zeros(len(x))
-    for t in range(len(x)):
-        ar = sum(phi[j] * x[t - 1 - j] for j in range(p) if t - 1 - j >= 0)
-        ma = sum(theta[j] * e[t - 1 - j] for j in range(q) if t - 1 - j >= 0)
-        e[t] = x[t] - ar - ma
-    return e
-
-
-def aic(x: np.ndarray, phi: np.ndarray, theta: np.ndarray) -> float:
-    e = residuals(x, phi, theta)
-    var = float(np.mean(e * e))
-    return len(x) * np.log(max(var, 1e-300)) + 2 * (len(phi) + len(theta))
+    long = _lagged(x, m, m)
+    e[m:] = x[m:] - long @ np.linalg.lstsq(long, x[m:], rcond=None)[0]
+    start = m + max(top_p, top_q)
+    lags = np.column_stack([_lagged(x, top_p, start), _lagged(e, top_q, start)])
+    products, target = lags.T @ lags, lags.T @ x[start:]
+    fits = []
+    for p, q in orders:
+        used = [*range(p), *range(top_p, top_p + q)]
+        coef = np.linalg.lstsq(products[np.ix_(used, used)], target[used], rcond=None)[0] if used else np.empty(0)
+        fits.append((coef[:p], coef[p:]))
+    return fits
+
+
+def residuals(x: np.ndarray, fits: Sequence[Fit]) -> np.ndarray:
+    """One-step errors e_t = x_t - forecast from t - 1, a column for each model, the
+    filter restarted at the series start (earlier values taken as 0)."""
+    n, depth = len(x), max((len(theta) for _, theta in fits), default=0)
+    out = np.zeros((depth + n, len(fits)))
+    weights = np.zeros((depth, len(fits)))
+    for i, (phi, theta) in enumerate(fits):
+        out[depth:, i] = x - np.convolve(np.append(0.0, phi), x)[:n]
+        weights[depth - len(theta):, i] = theta[::-1]
+    with np.errstate(over="ignore", invalid="ignore"):
+        for t in range(n if depth else 0):
+            out[depth + t] -= (weights * out[t: t + depth]).sum(axis=0)
+    return out[depth:]
 
 
 def _series(pdf: pd.DataFrame) -> dict:
+    """Each split's gap-filled values, scaled by train (calib by itself), with its rows."""
     out = {}
     for split, g in pdf.groupby("split"):
         g = g.sort_values("idx")
@@ -98,25 +107,27 @@ def _series(pdf: pd.DataFrame) -> dict:
 
 
 def search(pdf: pd.DataFrame) -> tuple[int, int, int, int, float | None]:
+    """(p_bound, q_bound, p, q, aic) of one signal: the orders of lowest Akaike criterion
+    on calib, the bounds where no model can be fitted, and 1 and 1 where the best
+    model lacks either part or the signal never changes in train."""
     ser = _series(pdf)
     if "train" not in ser:
         return 1, 1, 1, 1, None
-    pb, qb = order_bounds(ser["train"][0])
-    if "calib" not in ser:
-        return pb, qb, pb, qb, None
-    x = ser["calib"][0]
-    best = None
-    for p in range(1, pb + 1):
-        for q in range(1, qb + 1):
-            fit = hannan_rissanen(x, p, q)
-            if fit is None:
-                continue
-            a = aic(x, *fit)
-            if np.isfinite(a) and (best is None or a < best[2]):
-                best = (p, q, a)
-    if best is None:
+    train = ser["train"][0]
+    pb, qb = order_bounds(train)
+    if np.ptp(train) == 0:
+        return pb, qb, 1, 1, None
+    x = ser["calib"][0] if "calib" in ser else np.empty(0)
+    orders = [(p, q) for p in range(pb + 1) for q in range(qb + 1)]
+    fits = hannan_rissanen(x, orders) if np.isfinite(x).all() else None
+    if fits is None:
         return pb, qb, pb, qb, None
-    return pb, qb, best[0], best[1], float(best[2])
+    with np.errstate(over="ignore", invalid="ignore"):
+        var = np.mean(residuals(x, fits) ** 2, axis=0)
+    criterion = len(x) * np.log(np.maximum(var, 1e-300)) + 2 * np.array([p + q for p, q in orders])
+    best = int(np.argmin(np.where(np.isfinite(criterion), criterion, np.inf)))
+    p, q = orders[best]
+    return pb, qb, *((p, q) if p and q else (1, 1)), float(criterion[best])
 
 
 def _order_search(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -127,14 +138,13 @@ def _order_search(pdf: pd.DataFrame) -> pd.DataFrame:
 
 def _alarms(pdf: pd.DataFrame) -> pd.DataFrame:
     cols = ["site", "sensor", "reading_time", "idx", "residual", "threshold", "flag"]
-    _, _, p, q, _ = search(pdf)
     ser = _series(pdf)
     if "train" not in ser or "test" not in ser:
         return pd.DataFrame(columns=cols)
-    fit = hannan_rissanen(ser["train"][0], p, q)
-    if fit is None:
+    fits = hannan_rissanen(ser["train"][0], [(int(pdf["p"].iloc[0]), int(pdf["q"].iloc[0]))])
+    if fits is None:
         return pd.DataFrame(columns=cols)
-    res = {s: np.abs(residuals(v, *fit)) for s, (v, _) in ser.items()}
+    res = {s: np.abs(residuals(v, fits)[:, 0]) for s, (v, _) in ser.items()}
     thr = None
     if "calib" in ser:
         lab = ser["calib"][1]["label"].to_numpy()
@@ -162,12 +172,35 @@ def arma_order_search(spark: SparkSession, root: str) -> DataFrame:
         _order_search, "site string, sensor string, p_bound int, q_bound int, p int, q int, aic double")
 
 
-def arma_residual_alarms(spark: SparkSession, root: str) -> DataFrame:
+def save_orders(found: DataFrame, path: str) -> None:
+    """Write the orders ``(site, sensor, p, q)`` to a new folder: for each site one JSON
+    object from sensor to [p, q]."""
+    pairs = F.sort_array(F.collect_list(F.struct("sensor", F.array("p", "q").alias("order"))))
+    found.groupBy("site").agg(F.to_json(F.map_from_entries(pairs)).alias("value")).write.partitionBy("site").text(path)
+
+
+def read_orders(spark: SparkSession, path: str) -> DataFrame:
+    """``(site, sensor, p, q)`` from the folder that :func:`save_orders` wrote."""
+    saved = spark.read.schema("value string, site string").text(path)
+    orders = saved.select("site", F.explode(F.from_json("value", "map<string, array<int>>")).alias("sensor", "order"))
+    return orders.select("site", "sensor", F.col("order")[0].alias("p"), F.col("order")[1].alias("q"))
+
+
+def arma_saved_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Search the order of every plant signal, save all orders and read them back."""
+    path = work_path(spark, "arma_orders")
+    save_orders(arma_order_search(spark, root), path)
+    return read_orders(spark, path)
+
+
+def arma_residual_alarms(spark: SparkSession, root: str, orders: str | None = None) -> DataFrame:
     """Test hours per (site, signal) with the absolute one-step residual of the
     train-fitted ARMA model, flagged above the largest calib attack residual (or
-    the largest train residual when calib has no attack hours)."""
-    out = work_path(spark, "arma_alarms")
-    _long(spark, root).groupBy("site", "sensor").applyInPandas(
+    the largest train residual when calib has no attack hours).
+
+    ``orders`` is a folder of saved orders; without one they are searched and saved first."""
+    known = read_orders(spark, orders) if orders else arma_saved_orders(spark, root)
+    alarms = _long(spark, root).join(known, ["site", "sensor"]).groupBy("site", "sensor").applyInPandas(
         _alarms, "site string, sensor string, reading_time timestamp, idx int, residual double, threshold double, "
-                 "flag int").write.parquet(out)
-    return spark.read.parquet(out)
+                 "flag int")
+    return written(spark, alarms, "arma_alarms")

@@ -16,7 +16,8 @@ from tripwire.operators import resample
 from tripwire.operators.neighbours import knn
 from tripwire.operators.trees import fit_models, score_models
 from tripwire.plans.payments import assign_folds
-from tripwire.plans.rebalance import CLASSIFIER_FEATURES, REBALANCE_FEATURES, feature_matrix, written
+from tripwire.plans.rebalance import CLASSIFIER_FEATURES, REBALANCE_FEATURES, feature_matrix
+from tripwire.session import written
 from tripwire.sources.payments import clean_payments
 
 TREE_MODELS = ["random_forest", "extra_trees", "gradient_boosting", "adaboost", "decision_tree"]

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tripwire.operators import encode, resample
 from tripwire.operators.neighbours import knn
 from tripwire.plans.payments import CATEGORY_COLUMNS, assign_folds
-from tripwire.session import work_path
+from tripwire.session import written
 from tripwire.sources.payments import clean_payments
 
 REBALANCE_FEATURES = ["issuercountry", "currencycode", "shoppercountry", "cvcresponse", "accountcode", "ip_id"]
@@ -37,12 +37,6 @@ def feature_matrix(clean: DataFrame, features: list[str]) -> DataFrame:
                         .alias("features"), F.col("label").cast("int"))
 
 
-def written(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    path = work_path(spark, name)
-    df.write.parquet(path)
-    return spark.read.parquet(path)
-
-
 def payment_matrix(spark: SparkSession, root: str, features: list[str] | None = None) -> DataFrame:
     return written(spark, feature_matrix(clean_payments(spark, root), features or REBALANCE_FEATURES), "matrix")
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _WORK_SUBDIR = "tripwire"
 
@@ -57,6 +57,13 @@ def work_path(spark: SparkSession, name: str) -> str:
     return f"{root}/{_WORK_SUBDIR}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def written(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """``df`` as written to a new work folder, so that later steps read it instead of computing it again."""
+    path = work_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 _SHIPPED: set[str] = set()
 
 

@@ -31,6 +31,7 @@ from tripwire.functions.random import seeded_hash
 from tripwire.operators import peers
 from tripwire.operators.sketch import cms_cell
 from tripwire.sources.tables import NETFLOWS
+from tripwire.streaming.log import log_writer, run_stream
 
 LATENESS = "6 hours"
 
@@ -49,13 +50,6 @@ def distinct_flows(stream: DataFrame, lateness: str = LATENESS) -> DataFrame:
     return timed.dropDuplicates(["flow_id", "start_time"]).filter(F.col("flow_id").isNotNull())
 
 
-def _run(writer, trigger_once: bool) -> StreamingQuery:
-    q = writer.trigger(availableNow=True).start() if trigger_once else writer.start()
-    if trigger_once:
-        q.awaitTermination()
-    return q
-
-
 def _hour_key(ts: Column) -> Column:
     return F.date_format(ts, "yyyy-MM-dd-HH")
 
@@ -101,7 +95,7 @@ def ingest(stream: DataFrame, table: str, checkpoint: str, available_now: bool =
     """
     w = (stream.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
          .foreachBatch(_ingest_step(table)))
-    return _run(w, available_now)
+    return run_stream(w, available_now)
 
 
 def read_ingested(spark: SparkSession, table: str) -> DataFrame:
@@ -133,18 +127,7 @@ def write_minute_windows(stream: DataFrame, roles: DataFrame, table: str, checkp
                          available_now: bool = True) -> StreamingQuery:
     w = (minute_windows(stream, roles).writeStream.format("parquet").outputMode("append")
          .option("path", table).option("checkpointLocation", checkpoint))
-    return _run(w, available_now)
-
-
-def _batch_log(folder: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{folder.rstrip('/')}/batch_id={batch_id}")
-    return write
-
-
-def _log_writer(df: DataFrame, folder: str, checkpoint: str, mode: str = "update"):
-    return (df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
-            .foreachBatch(_batch_log(folder)))
+    return run_stream(w, available_now)
 
 
 def latest(spark: SparkSession, folder: str, keys: list[str], values: list[str]) -> DataFrame:
@@ -170,7 +153,7 @@ def peer_counts(stream: DataFrame, roles: DataFrame) -> DataFrame:
 
 def write_peer_counts(stream: DataFrame, roles: DataFrame, folder: str, checkpoint: str,
                       available_now: bool = True) -> StreamingQuery:
-    return _run(_log_writer(peer_counts(stream, roles), folder, checkpoint), available_now)
+    return run_stream(log_writer(peer_counts(stream, roles), folder, checkpoint), available_now)
 
 
 def read_peer_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -190,7 +173,7 @@ def sketch_cells(stream: DataFrame, host: str, width: int, depth: int, seed: int
 
 def write_sketch(stream: DataFrame, host: str, width: int, depth: int, folder: str, checkpoint: str,
                  seed: int = 0, available_now: bool = True) -> StreamingQuery:
-    return _run(_log_writer(sketch_cells(stream, host, width, depth, seed), folder, checkpoint), available_now)
+    return run_stream(log_writer(sketch_cells(stream, host, width, depth, seed), folder, checkpoint), available_now)
 
 
 def read_sketch(spark: SparkSession, folder: str) -> DataFrame:
@@ -232,7 +215,7 @@ def write_reservoir(stream: DataFrame, host: str, k: int, folder: str, checkpoin
     """Keep a uniform sample of k flows of ``host`` current as flows arrive."""
     w = (stream.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
          .foreachBatch(_sample_step(folder, host, k, seed)))
-    return _run(w, available_now)
+    return run_stream(w, available_now)
 
 
 def read_reservoir(spark: SparkSession, folder: str) -> DataFrame:
