@@ -38,6 +38,16 @@ def test_equals_brute_force(spark, monkeypatch):
     assert {tuple(r) for r in got} == _brute(rows, 0.9) and len(got) == len(rows)
 
 
+def test_finds_all_links_of_vectors_that_vary_in_few_directions(spark):
+    rng = np.random.default_rng(3)
+    few = rng.normal(size=(3000, 8))
+    few[1500:] = few[:1500] + 0.3 * rng.normal(size=(1500, 8))
+    x = few @ np.linalg.qr(rng.normal(size=(256, 8)))[0].T + 0.002 * rng.normal(size=(3000, 256))
+    rows = [(i, v.tolist()) for i, v in enumerate(x)]
+    got = near_vectors(spark, spark.createDataFrame(rows, "vec_id long, embedding array<double>"))
+    assert {tuple(r) for r in got.collect()} == _brute(rows, 0.9)
+
+
 def test_small_tables(spark):
     schema = "vec_id long, embedding array<float>"
     assert near_vectors(spark, spark.createDataFrame([], schema)).count() == 0

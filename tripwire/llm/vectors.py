@@ -2,10 +2,11 @@
 
 Vectors are put into coarse inverted lists by their nearest centroid, and what is
 left after subtracting it is coded by the nearest codeword in each of several
-subspaces. A vector searches every list that is likely to hold a neighbour within
-the threshold. There it adds up tabled distances from itself to the codewords, drops
-whatever is too far even after the known coding error, and compares the rest by
-exact cosine.
+subspaces. A vector searches every list, from its own on, that can hold a neighbour
+within the threshold, so each pair meets once and counts for both. There it adds up
+tabled distances from itself to the codewords, drops whatever is too far even after
+the known coding error, and compares the rest by exact cosine. Neighbouring lists
+share a shelf, and a vector is sent once to each shelf it searches.
 """
 
 from __future__ import annotations
@@ -25,12 +26,12 @@ _SUBSPACES, _CODEWORDS = 8, 64
 # Lists grow with the root of the rows up to this number, and the sample that the
 # centroids and codewords are fitted on with the lists.
 MAX_LISTS, _ROWS_PER_LIST = 4096, 64
-# Members of a list, and vectors searching it, that meet in one group at most, on average.
-_BLOCK = 1500
+# Members of a shelf, and vectors searching it, that meet in one group on average: larger
+# groups of large tables need fewer copies of each vector.
+_BLOCK, _LARGEST_BLOCK, _SHELVES = 1500, 6000, 24
+# Tabled distances held at a time.
+_TABLE = 2_000_000
 _SLACK = 1e-6
-# The plane between two lists is searched across up to this many standard deviations
-# of a neighbour's offset along one direction.
-_REACH = 2.5
 
 
 def _distances(x: np.ndarray, y: np.ndarray) -> np.ndarray:
@@ -52,16 +53,22 @@ def _centroids(x: np.ndarray, k: int, rounds: int = 8) -> np.ndarray:
 
 @dataclass
 class Quantiser:
-    """Coarse centroids and, per subspace, the codewords of what they leave over."""
+    """Coarse centroids, the first list of each shelf and, per subspace, the codewords of what centroids leave over."""
 
     coarse: np.ndarray
+    shelves: np.ndarray
     words: list[np.ndarray]
 
     @classmethod
-    def fit(cls, sample: np.ndarray, lists: int) -> Quantiser:
+    def fit(cls, sample: np.ndarray, lists: int, shelves: int) -> Quantiser:
         coarse = _centroids(sample, min(lists, len(sample)))
-        rest = sample - coarse[_distances(sample, coarse).argmin(1)]
-        return cls(coarse, [_centroids(part, min(_CODEWORDS, len(part)), 4) for part in np.array_split(rest, _SUBSPACES, axis=1)])
+        # Along the direction in which centroids differ most, lists near each other share a shelf.
+        coarse = coarse[np.argsort(coarse @ np.linalg.eigh(np.cov(coarse.T, bias=True).reshape(coarse.shape[1], -1))[1][:, -1])]
+        home = _distances(sample, coarse).argmin(1)
+        before = np.cumsum(np.bincount(home, minlength=len(coarse))) - np.bincount(home, minlength=len(coarse))
+        starts = np.unique(before * shelves // len(sample), return_index=True)[1]
+        rest = sample - coarse[home]
+        return cls(coarse, starts, [_centroids(part, min(_CODEWORDS, len(part)), 4) for part in np.array_split(rest, _SUBSPACES, axis=1)])
 
     def encode(self, x: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """List, codes and coding error of each row."""
@@ -71,19 +78,23 @@ class Quantiser:
         error = sum(((p - w[c]) ** 2).sum(1) for p, w, c in zip(parts, self.words, codes.T)) ** 0.5
         return home, codes.astype(np.uint8), error
 
-    def probes(self, x: np.ndarray, radius: float) -> tuple[np.ndarray, np.ndarray]:
-        """Row and list for every list that may hold a vector within ``radius`` of the row.
+    def reaches(self, x: np.ndarray, home: np.ndarray, lists: np.ndarray, radius: float) -> np.ndarray:
+        """Per row and list: may the list, if not before the row's own, hold a vector within ``radius``?
 
         A vector in another list is on the far side of the plane halfway between the
-        two centroids. If neighbours lie in no special direction, their offset along
-        the one to the plane has a standard deviation of the radius over the root of
-        the dimensions; one beyond several deviations is not to be expected there.
+        two centroids, so the row must be within the radius of that plane.
         """
-        radius *= min(1.0, _REACH / x.shape[1] ** 0.5)
-        d = _distances(x, self.coarse)
-        home = d.argmin(1)
-        between = _distances(self.coarse, self.coarse)[home] ** 0.5
-        return np.nonzero(d - d[np.arange(len(x)), home][:, None] <= 2 * radius * between + _SLACK)
+        there = self.coarse[lists]
+        beyond = _distances(x, there) - ((x - self.coarse[home]) ** 2).sum(1)[:, None]
+        between = _distances(self.coarse, there)[home] ** 0.5
+        return (beyond <= 2 * radius * between + _SLACK) & (lists >= home[:, None])
+
+    def searched(self, x: np.ndarray, home: np.ndarray, radius: float) -> np.ndarray:
+        """Per row and shelf: does the row search any of its lists?"""
+        return np.logical_or.reduceat(self.reaches(x, home, np.arange(len(self.coarse)), radius), self.shelves, axis=1)
+
+    def shelf(self, home: np.ndarray) -> np.ndarray:
+        return np.searchsorted(self.shelves, home, side="right") - 1
 
     def table_distances(self, x: np.ndarray, home: int, codes: np.ndarray) -> np.ndarray:
         """Squared distances from the rows of x to coded members of one list, by table lookup."""
@@ -97,24 +108,46 @@ def _matrix(column: pd.Series, kind: str) -> np.ndarray:
     return np.frombuffer(b"".join(column), kind).reshape(len(column), -1)
 
 
+def _near(model: Quantiser, x: np.ndarray, y: np.ndarray, at: int, codes: np.ndarray, error: np.ndarray,
+          cosine: float) -> tuple[np.ndarray, np.ndarray]:
+    """Rows of x and members y of list ``at`` whose cosine reaches the threshold."""
+    # The tables are in single precision, hence the wider slack; the exact cosine decides.
+    most = (((2 - 2 * cosine) ** 0.5 + error + 1e-3) ** 2).astype(np.float32)
+    i, j = np.nonzero(model.table_distances(x, at, codes) <= most)
+    if len(i) * 20 > len(x) * len(y):
+        return np.nonzero(x @ y.T >= cosine)
+    keep = np.einsum("ij,ij->i", x[i], y[j]) >= cosine
+    return i[keep], j[keep]
+
+
 def _search(group: pd.DataFrame, model: Quantiser, cosine: float, kind: str) -> pd.DataFrame:
-    """Links within one block of a list: their number per searching vector, and who holds together."""
+    """Links within one block of a shelf: their number for either vector, and who holds together."""
     member = group["codes"].notna().to_numpy()
     inside, asking = group[member], group[~member]
-    radius = (2 - 2 * cosine) ** 0.5
     x, y = (_unit(_matrix(side["vector"], kind).astype(float)) for side in (asking, inside))
-    far = model.table_distances(x, int(group["list"].iloc[0]), _matrix(inside["codes"], np.uint8))
-    # The tables are in single precision, hence the wider slack; the exact cosine decides.
-    i, j = np.nonzero(far <= ((radius + inside["error"].to_numpy() + 1e-3) ** 2).astype(np.float32))
-    near = np.concatenate([np.einsum("ij,ij->i", x[i[s:s + 50_000]], y[j[s:s + 50_000]]) for s in range(0, len(i), 50_000)] or [np.zeros(0)])
-    ids, others = asking["id"].to_numpy(), inside["id"].to_numpy()
-    keep = (near >= cosine) & (ids[i] != others[j])
-    i, j = i[keep], j[keep]
-    links = np.bincount(i, weights=inside["n"].to_numpy()[j], minlength=len(ids)).astype(np.int64)
-    nodes, place = np.unique(np.concatenate([ids[i], others[j]]), return_inverse=True)
-    root = nodes[local_roots(len(nodes), place[:len(i)], place[len(i):])] if len(nodes) else nodes
-    counts = pd.DataFrame({"a": ids, "b": ids, "links": links})
-    return pd.concat([counts[links > 0], pd.DataFrame({"a": nodes, "b": root, "links": 0})])
+    home, lists = asking["list"].to_numpy(), inside["list"].to_numpy()
+    codes, error = _matrix(inside["codes"], np.uint8), inside["error"].to_numpy()
+    nodes, place = np.unique(np.concatenate([asking["id"], inside["id"]]), return_inverse=True)
+    mine, theirs = place[:len(asking)], place[len(asking):]
+    links, joined = np.zeros(len(nodes)), [np.zeros((2, 0), np.int64)]
+    for at in np.unique(lists):
+        them = np.flatnonzero(lists == at)
+        us = np.flatnonzero(model.reaches(x, home, np.array([at]), (2 - 2 * cosine) ** 0.5)[:, 0])
+        step = max(1, _TABLE // len(them))
+        for start in range(0, len(us), step):
+            some = us[start:start + step]
+            i, j = _near(model, x[some], y[them], at, codes[them], error[them], cosine)
+            i, j = some[i], them[j]
+            # Within a list both vectors search for each other; the one with the smaller id counts.
+            keep = np.where(home[i] == at, mine[i] < theirs[j], mine[i] != theirs[j])
+            i, j = i[keep], j[keep]
+            if len(i):
+                links += np.bincount(mine[i], inside["n"].to_numpy()[j], len(nodes)) + np.bincount(theirs[j], asking["n"].to_numpy()[i], len(nodes))
+                found, ends = np.unique(np.concatenate([mine[i], theirs[j]]), return_inverse=True)
+                joined.append(np.stack([found, found[local_roots(len(found), ends[:len(i)], ends[len(i):])]]))
+    a, b = np.concatenate(joined, axis=1)
+    linked = np.flatnonzero(links)
+    return pd.DataFrame({"a": nodes[linked], "b": nodes[local_roots(len(nodes), a, b)[linked]], "links": links[linked].astype(np.int64)})
 
 
 def near_vectors(spark: SparkSession, vectors: DataFrame, cosine: float = 0.9, id_col: str = "vec_id",
@@ -123,8 +156,8 @@ def near_vectors(spark: SparkSession, vectors: DataFrame, cosine: float = 0.9, i
 
     Returns ``vec_id``, ``n_links`` (other rows linked directly), ``component_id``
     (smallest id of the group) and ``kept`` (true for that row), one row per input row.
-    No link below the threshold is returned; of those right at it some in a thousand
-    are missed, closer ones practically never.
+    All links are found, in whatever directions the vectors vary; where these leave
+    no list out of reach, every pair is looked up in the tables.
     Equal vectors are searched once and counted as often as they occur. A vector
     that is null, zero or of another length than most, or that holds null or
     non-finite components, links with nothing. An empty table gives an empty
@@ -150,8 +183,10 @@ def near_vectors(spark: SparkSession, vectors: DataFrame, cosine: float = 0.9, i
         table = sample.toPandas().sort_values("id")
         if not len(table):
             table = distinct.limit(1).toPandas()
-        model = Quantiser.fit(_unit(np.stack(table["v"])), lists)
-        found = materialise(spark, _links(spark, distinct, model, cosine, kind), "near")
+        block = max(_BLOCK, min(_LARGEST_BLOCK, count // _SHELVES))
+        x = _unit(np.stack(table["v"]))
+        model = Quantiser.fit(x, lists, -(-count // block))
+        found = materialise(spark, _links(spark, distinct, model, cosine, kind, _blocks(model, x, cosine, count / block)), "near")
         groups = connected_components(spark, found.select("a", "b"))
         links = found.groupBy("a").agg(F.sum("links").alias("links"))
         known = distinct.select("k1", "k2", "id", "n").join(links, F.col("id") == F.col("a"), "left").join(
@@ -169,7 +204,16 @@ def _unit(x: np.ndarray) -> np.ndarray:
     return x / (x**2).sum(1)[:, None] ** 0.5
 
 
-def _links(spark: SparkSession, distinct: DataFrame, model: Quantiser, cosine: float, kind: str) -> DataFrame:
+def _blocks(model: Quantiser, sample: np.ndarray, cosine: float, blocks: float) -> np.ndarray:
+    """Into how many blocks the members of each shelf, and the vectors searching it, are dealt; all vectors fill ``blocks``."""
+    home = _distances(sample, model.coarse).argmin(1)
+    members = np.bincount(model.shelf(home), minlength=len(model.shelves))
+    asking = sum(model.searched(sample[s:s + 1000], home[s:s + 1000], (2 - 2 * cosine) ** 0.5).sum(0) for s in range(0, len(sample), 1000))
+    # A shelf slightly over the average stays whole.
+    return np.maximum(np.round(np.stack([members, asking]) * blocks / len(sample)), 1).astype(np.int64)
+
+
+def _links(spark: SparkSession, distinct: DataFrame, model: Quantiser, cosine: float, kind: str, blocks: np.ndarray) -> DataFrame:
     """``(a, b, links)``: links of vector a, and a link path from a to b; summed over ``a`` the links are whole."""
     shared = spark.sparkContext.broadcast(model)
     radius = (2 - 2 * cosine) ** 0.5
@@ -182,27 +226,27 @@ def _links(spark: SparkSession, distinct: DataFrame, model: Quantiser, cosine: f
                 given = np.stack(frame["v"])
                 x, raw = _unit(given), np.array([row.tobytes() for row in given.astype(kind)], object)
                 ids, n = frame["id"].to_numpy(), frame["n"].to_numpy()
+                mixed = pd.util.hash_array(ids).astype(np.uint64) >> np.uint64(1)
                 home, codes, error = quantiser.encode(x)
-                yield pd.DataFrame({"list": home, "id": ids, "n": n, "vector": raw, "codes": [c.tobytes() for c in codes], "error": error})
-                row, at = quantiser.probes(x, radius)
-                yield pd.DataFrame({"list": at, "id": ids[row], "n": n[row], "vector": raw[row], "codes": None, "error": 0.0})
+                shelf = quantiser.shelf(home)
+                yield pd.DataFrame({"shelf": shelf, "block": mixed.astype(np.int64) % blocks[0][shelf], "others": blocks[1][shelf], "list": home,
+                                    "id": ids, "n": n, "vector": raw, "codes": [c.tobytes() for c in codes], "error": error})
+                row, at = np.nonzero(quantiser.searched(x, home, radius))
+                yield pd.DataFrame({"shelf": at, "block": mixed[row].astype(np.int64) % blocks[1][at], "others": blocks[0][at], "list": home[row],
+                                    "id": ids[row], "n": n[row], "vector": raw[row], "codes": None, "error": 0.0})
+
+    keys = ["shelf", "member_block", "asking_block"]
 
     def search(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        keys = ["list", "member_block", "asking_block"]
         for frame in whole_groups(frames, keys):
             for _, group in frame.groupby(keys, sort=False):
                 if 0 < group["codes"].notna().sum() < len(group):
                     yield _search(group, shared.value, cosine, kind)
 
-    placed = materialise(spark, distinct.select("id", "n", "v").mapInPandas(
-        place, "list long, id long, n long, vector binary, codes binary, error double"), "placed")
-    blocks = placed.groupBy("list").agg(
-        F.ceil(F.count("codes") / _BLOCK).alias("members"), F.ceil((F.count(F.lit(1)) - F.count("codes")) / _BLOCK).alias("askers"))
-    member, own = F.col("codes").isNotNull(), F.xxhash64("id")
-    blocks = blocks.select("list", F.greatest("members", F.lit(1)).alias("members"), F.greatest("askers", F.lit(1)).alias("askers"))
-    dealt = placed.join(materialise(spark, blocks, "blocks"), "list").withColumn("other", F.explode(
-        F.sequence(F.lit(0).cast("long"), F.when(member, F.col("askers")).otherwise(F.col("members")) - 1))).select(
-        *placed.columns, F.when(member, F.pmod(own, "members")).otherwise(F.col("other")).alias("member_block"),
-        F.when(member, F.col("other")).otherwise(F.pmod(own, "askers")).alias("asking_block"))
-    keys = ["list", "member_block", "asking_block"]
+    placed = distinct.select("id", "n", "v").mapInPandas(
+        place, "shelf long, block long, others long, list long, id long, n long, vector binary, codes binary, error double")
+    member = F.col("codes").isNotNull()
+    dealt = placed.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("others") - 1))).select(
+        "shelf", F.when(member, F.col("block")).otherwise(F.col("other")).alias("member_block"),
+        F.when(member, F.col("other")).otherwise(F.col("block")).alias("asking_block"), "list", "id", "n", "vector", "codes", "error")
     return dealt.repartition(*keys).sortWithinPartitions(*keys).mapInPandas(search, "a long, b long, links long")
