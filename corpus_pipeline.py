@@ -14,7 +14,7 @@ from tripwire.llm.packing import pack_documents
 from tripwire.llm.personal import find_personal_data, learn_spans
 from tripwire.llm.simhash import near_duplicates
 
-# A text of which no learned language knows a fifth of the letter groups is in none of them.
+# A text of which no learned language knows a fifth of what it knows of its own texts is in none of them.
 LEAST_COVERAGE = 0.2
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]

@@ -36,6 +36,21 @@ def test_stages(spark):
     assert packed.agg({"size": "sum"}).first()[0] == sum(len(r.text.split()) for r in mix.collect())
 
 
+def test_languages_of_large_scripts_stay(spark):
+    # Made-up texts: letters drawn from thousands, few of them often, as in Chinese, Japanese and Korean.
+    rng = random.Random(4)
+    letters = {"zh": range(0x4E00, 0x4E00 + 3000), "ja": [*range(0x3041, 0x3091)] * 8 + [*range(0x4E00, 0x4E00 + 2000)], "ko": range(0xAC00, 0xAC00 + 1500)}
+    rows = []
+    for lang, points in letters.items():
+        points = rng.sample(list(points), len(points))
+        weights = [1 / (i + 10) for i in range(len(points))]
+        rows += [(len(rows) + i, "\u3002".join("".join(map(chr, rng.choices(points, weights, k=12))) for _ in range(8)), lang) for i in range(150)]
+    rows += [(1000 + i, text, lang) for i, text, lang, *_ in _corpus(rng)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = {r.doc_id: r.lang for r in pipeline.known_language(spark, docs, "").collect()}
+    assert kept == {i: lang for i, _, lang in rows}
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, lang string, source string, n_chars long")
     for _, stage in pipeline.STAGES[:-1]:
