@@ -76,6 +76,20 @@ def test_trees_add_other_spellings_and_keep_base_spans(spark):
     assert by_id[5004].redacted == "tel [PHONE] or later" and by_id[5000].redacted is None
 
 
+def _found(spark, spellings, n=1500):
+    """Share of made-up data in other spellings that is redacted, in texts of which every other one has some."""
+    rng = random.Random(3)
+    rows = [(i, f"{t} so {rng.choice(spellings)(rng)} then" if i % 2 else t) for i, t in enumerate(_texts(rng, n))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: r.redacted for r in find_personal_data(spark, docs, learn_spans(spark, docs)).collect()}
+    assert all("order [" not in t for t in got.values())
+    return sum(bool(re.search(r"so \[[A-Z]+\] then$", got[i])) for i in range(1, n, 2)) / (n // 2)
+
+
+def test_common_loose_spellings_are_found(spark):
+    assert _found(spark, [lambda r: f"({r.randrange(200, 999)}) 555-{r.randrange(10**4):04}", lambda r: f"jo{r.randrange(999)} [at] mail.example.com"]) > 0.98
+
+
 def test_redact_merges_overlaps():
     from tripwire.llm.personal import Span
     assert redact("abcdefgh", [Span("card", 3, 6), Span("phone", 1, 5)]) == "a[PHONE]gh"

@@ -132,6 +132,28 @@ def _context(text: str, span: Span) -> tuple[str, str]:
     return text[max(0, span.start - 20):span.start], text[span.end:span.end + 20]
 
 
+def fails(kind: str, span: str, before: str, after: str) -> bool:
+    """True if a candidate breaks a rule that all data of its kind keeps; one that doesn't may be real."""
+    digits = _digits(span)
+    if kind == "email":
+        # "us at example.com" names a site.
+        site = re.fullmatch(r"[a-z]+ at [^\s\[(]+", span) and not re.search(r"(?i)mail|contact|write", before)
+        return bool(site) or not re.search(r"(?<![A-Za-z0-9])(?:[a-z]{2,24}|[A-Z]{2,24})$", span)
+    if before[-1:].isalnum() or re.search(r"[0-9][ .,/-]$", before) or re.match(r"\w|[ .,/-][0-9]", after):
+        return True
+    if kind == "ip":
+        return not _octets(".".join(re.findall("[0-9]+", span)))
+    if kind == "card":
+        return not luhn(digits)
+    local = digits[-10:]
+    american = len(digits) == 10 + (digits[0] == "1") and local[0] > "1" and local[3] > "1"
+    if span[0] == "+" or digits[0] == "0" and 9 <= len(digits) <= 15 or american:
+        return False
+    # Plain numbers, dates, spans of years and amounts.
+    return bool(re.fullmatch(r"[0-9]+|[0-9]{1,3}(?:\.[0-9]{3})+|(?:19|20)[0-9]{2}[ ./-].*|[0-9]{1,2}[./-][0-9]{1,2}[./-](?:19|20)[0-9]{2}.*", span)
+                or len(digits) == 10 and re.fullmatch(r"\(?[0-9]{3}\)?[ ./-]*[0-9]{3}[ ./-]*[0-9]{4}", span))
+
+
 def _training_rows(text: str) -> Iterator[tuple[str, int, list[float]]]:
     base = base_spans(text)
     for span in base:
@@ -139,8 +161,9 @@ def _training_rows(text: str) -> Iterator[tuple[str, int, list[float]]]:
         for form in (own, *(v(own) for v in _VARIANTS[span.kind])):
             yield span.kind, 1, features(span.kind, form, *_context(text, span))
     for span in proposals(text):
-        if not _overlaps(span, base):
-            yield span.kind, 0, features(span.kind, text[span.start:span.end], *_context(text, span))
+        own = text[span.start:span.end]
+        if not _overlaps(span, base) and fails(span.kind, own, *_context(text, span)):
+            yield span.kind, 0, features(span.kind, own, *_context(text, span))
 
 
 def _overlaps(span: Span, others: list[Span]) -> bool:
@@ -171,8 +194,9 @@ class SpanJudge:
 def learn_spans(spark: SparkSession, docs: DataFrame, sample_docs: int = 20_000, precision: float = 0.98) -> SpanJudge:
     """Fit trees and thresholds on candidates from about ``sample_docs`` documents.
 
-    Base spans and their other spellings are positive, loose candidates that touch
-    no base span negative. A quarter of the candidates is held out to set, per kind,
+    Base spans and their other spellings are positive. Negative are loose candidates
+    that touch no base span and fail a check of their kind; others may be real data
+    and teach nothing. A quarter of the candidates is held out to set, per kind,
     the lowest threshold of at least 0.5 that keeps the wanted precision.
     """
     prepare(spark)
