@@ -32,12 +32,16 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates: the one with the smallest id, once."""
-    groups = near_duplicates(spark, docs, words=3, bits=3)
-    first = groups.filter("doc_id = component_id").select(F.col("doc_id").alias("kept_id")).distinct()
-    rows = docs.select("doc_id", F.struct(*docs.columns).alias("doc")).join(first, F.col("doc_id") == F.col("kept_id"))
-    turn = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.xxhash64("doc")))
-    return rows.withColumn("turn", turn).filter("turn = 1").select("doc.*")
+    """Keep one document of each group of near duplicates: the one with the smallest id, once.
+
+    Rows are told apart by a number of their own, so ids may be null or shared.
+    """
+    doc = F.struct(*docs.columns)
+    rows = materialise(spark, docs.select(F.monotonically_increasing_id().alias("row"), F.xxhash64(doc).alias("content"), doc.alias("doc")), "rows")
+    groups = near_duplicates(spark, rows.select("row", "doc.text"), words=3, bits=3, id_col="row")
+    order = F.struct(F.col("doc.doc_id").isNull().alias("no_id"), "doc.doc_id", "content", "row")
+    first = rows.select("row", order.alias("order")).join(groups, "row").groupBy("component_id").agg(F.min("order").alias("first"))
+    return rows.join(first.select("first.row"), "row").select("doc.*")
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,9 +55,14 @@ def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents so that sources come near their target weights."""
-    taken = mix_sources(spark, docs).filter("copies > 0").groupBy(F.col("doc_id").alias("taken_id")).agg(F.max("copies").alias("copies"))
-    rows = docs.select("doc_id", F.struct(*docs.columns).alias("doc")).join(taken, F.col("doc_id") == F.col("taken_id"))
-    return rows.select("doc", F.explode(F.sequence(F.lit(1).cast("long"), F.col("copies")))).select("doc.*")
+    doc = F.struct(*docs.columns)
+    rows = docs.select(F.xxhash64(doc).alias("content"), F.xxhash64(F.lit(1), doc).alias("other"), doc.alias("doc"))
+    # Equal rows are numbered, so that each is taken as often as it was drawn.
+    number = F.row_number().over(Window.partitionBy("content").orderBy("other"))
+    keyed = materialise(spark, rows.select("content", number.alias("number"), "doc"), "rows").withColumn("key", F.struct("content", "number"))
+    taken = mix_sources(spark, keyed.select(F.col("key").alias("doc_id"), "doc.source", "doc.text")).filter("copies > 0")
+    drawn = keyed.join(taken.select(F.col("doc_id.content"), F.col("doc_id.number"), "copies"), ["content", "number"])
+    return drawn.select("doc", F.explode(F.sequence(F.lit(1).cast("long"), F.col("copies")))).select("doc.*")
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

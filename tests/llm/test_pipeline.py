@@ -51,6 +51,14 @@ def test_languages_of_large_scripts_stay(spark):
     assert kept == {i: lang for i, _, lang in rows}
 
 
+def test_documents_without_an_id_of_their_own_stay(spark):
+    rows = [(None if i < 5 else 7 if i < 12 else i, text, lang, "a", 0) for i, text, lang, *_ in list(_corpus(random.Random(6)))[:40]]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    assert Counter(map(tuple, pipeline.without_near_duplicates(spark, docs, "").collect())) == Counter(rows)
+    twice = docs.union(docs.limit(8))
+    assert Counter(map(tuple, pipeline.mixed_sources(spark, twice, "").collect())) == Counter(map(tuple, twice.collect()))
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, lang string, source string, n_chars long")
     for _, stage in pipeline.STAGES[:-1]:
