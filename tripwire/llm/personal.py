@@ -11,8 +11,9 @@ from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -46,6 +47,8 @@ _LOOSE = {
     "card": re.compile(r"(?<![0-9])(?:[0-9]{4}(?:[ ./_-]{0,2}[0-9]{4}){3}|3[47][0-9]{2}[ ./_-]?[0-9]{6}[ ./_-]?[0-9]{5})(?![0-9])"),
     "phone": re.compile(r"(?<![0-9])(?:\+|00)?(?:[0-9]{1,3}[ ./-]{0,2})?\(?[0-9]{3}\)?[ ./-]{0,2}[0-9]{3}[ ./-]{0,2}[0-9]{4}(?![0-9])"),
 }
+# Any digits with the usual separators; as phone numbers, 8 to 15 of them are proposed.
+_RUN = re.compile(r"(?<![0-9])(?:\+|\(\+?)?[0-9](?:[ ./()-]{0,3}+[0-9])++")
 
 
 def luhn(digits: str) -> bool:
@@ -98,7 +101,8 @@ def proposals(text: str) -> list[Span]:
             found.append(Span("email", m.start() - local, domain.end()))
     if _DIGIT.search(text):
         found += [Span(kind, *m.span()) for kind, pattern in _LOOSE.items() for m in pattern.finditer(text)]
-    return found
+        found += [Span("phone", *m.span()) for m in _RUN.finditer(text) if 8 <= len(_digits(m[0])) <= 15]
+    return list(dict.fromkeys(found))
 
 
 def features(kind: str, span: str, before: str, after: str) -> list[float]:
@@ -117,6 +121,14 @@ def features(kind: str, span: str, before: str, after: str) -> list[float]:
         float(bool(re.search(r"(?i)mail|contact|tel|phone|call|fax|card|visa|addr|\bip\b", before)))]
 
 
+def _national(first: str, separator: str, *sizes: int) -> Callable[[str], str]:
+    """Writes the last digits of a number after ``first``, in groups of the given sizes."""
+    def write(span: str) -> str:
+        digits = iter(first + (2 * _digits(span))[len(first) - sum(sizes):])
+        return separator.join("".join(islice(digits, n)) for n in sizes)
+    return write
+
+
 # Other ways to write a span of each kind; the trees learn from them too.
 _VARIANTS = {
     "email": [lambda s: s.replace("@", " at ").replace(".", " dot "), lambda s: s.replace("@", "[at]"),
@@ -124,7 +136,9 @@ _VARIANTS = {
               lambda s: s.replace("@", " (at) ").replace(".", "(dot)")],
     "ip": [lambda s: s.replace(".", "[.]"), lambda s: s.replace(".", " . ")],
     "card": [lambda s: ".".join(re.findall("....", _digits(s))), lambda s: "/".join(re.findall("....", _digits(s)))],
-    "phone": [lambda s: s.lstrip("+"), lambda s: s[s.find("("):] if "(" in s else s[1:], lambda s: re.sub(r"[ ()-]+", ".", s.lstrip("+")).strip(".")],
+    "phone": [lambda s: s.lstrip("+"), lambda s: s[s.find("("):] if "(" in s else s[1:], lambda s: re.sub(r"[ ()-]+", ".", s.lstrip("+")).strip("."),
+              _national("0", " ", 2, 2, 2, 2, 2), _national("0", ".", 2, 2, 2, 2, 2), _national("0", " ", 3, 4, 4), _national("0", " ", 5, 6),
+              _national("0", " ", 4, 7), _national("", "-", 3, 3, 4)],
 }
 
 
