@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tripwire.llm.archive import read_captures, write_archive
 from tripwire.llm.common import crc_bucket, read_documents
 from tripwire.llm.language import identify_language, learn_languages
+from tripwire.llm.manifest import folded, merkle_paths, path_digest, row_digest
 from tripwire.llm.mixing import mix_sources, word_count
 from tripwire.llm.packing import pack_documents
 from tripwire.llm.personal import find_personal_data, learn_spans
@@ -66,3 +67,20 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate groups of all documents: three-word shingles, up to three differing bits."""
     return near_duplicates(spark, read_documents(spark, folder), words=3, bits=3)
+
+
+def document_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Merkle proof of every document, checked again after a seventh of the documents was tampered with.
+
+    Leaves cover all columns and form one tree a language. Where 7 divides the CRC-32 of
+    the id, ``n_chars`` is one higher when the proof is checked; null counts stay.
+    """
+    docs = read_documents(spark, folder)
+    fields = {c: F.col(c) for c in ("doc_id", "source", "lang", "n_chars", "text")}
+    changed = F.when(crc_bucket("doc_id", 7) == 0, row_digest(*(fields | {"n_chars": F.col("n_chars") + 1}).values()))
+    leaves = docs.select(F.col("lang").alias("part"), F.col("doc_id").alias("id"), row_digest(*fields.values()).alias("leaf"),
+                         changed.alias("changed"))
+    proven = merkle_paths(spark, leaves)
+    checked = proven.withColumn("folded_root", folded(F.coalesce("changed", "leaf"), F.col("path")))
+    return checked.select(F.col("id").alias("doc_id"), "leaf", "subroot", "root", path_digest(F.col("path")).alias("proof_sha256"),
+                          "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
