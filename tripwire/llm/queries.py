@@ -12,10 +12,12 @@ from tripwire.llm.manifest import folded, merkle_paths, path_digest, row_digest
 from tripwire.llm.mixing import mix_sources, word_count
 from tripwire.llm.packing import pack_documents
 from tripwire.llm.personal import find_personal_data, learn_spans
+from tripwire.llm.phrases import contamination
 from tripwire.llm.repeats import remove_repeats
 from tripwire.llm.simhash import near_duplicates
 from tripwire.llm.toxicity import learn_lexicon, score_toxicity
 from tripwire.llm.vectors import near_vectors
+from tripwire.llm.whitening import fit_whitening, grid_vectors, whiten
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
@@ -84,3 +86,16 @@ def document_manifest(spark: SparkSession, folder: str) -> DataFrame:
     checked = proven.withColumn("folded_root", folded(F.coalesce("changed", "leaf"), F.col("path")))
     return checked.select(F.col("id").alias("doc_id"), "leaf", "subroot", "root", path_digest(F.col("path")).alias("proof_sha256"),
                           "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def whitened_vectors(spark: SparkSession, folder: str, components: int = 4) -> DataFrame:
+    """The first components of every embedding after whitening, fitted on all different embeddings."""
+    vectors = grid_vectors(read_documents(spark, folder, "embeddings"), "embedding")
+    return whiten(spark, vectors, fit_whitening(spark, vectors, components), keep=["vec_id"])
+
+
+def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of every document that stand in ten consecutive words of a benchmark item."""
+    found = contamination(spark, read_documents(spark, folder), read_documents(spark, folder, "benchmark"), keep=["doc_id"])
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"), "contaminated")
