@@ -74,7 +74,9 @@ def find_phrases(spark: SparkSession, index: PhraseIndex, phrases: DataFrame, sl
         F.col("term").alias("other"), "row", F.col("at").alias("there"))
     met = materialise(spark, places.join(others, ["row", "there", "other"]).select("row", "at", "term", "other", "apart").distinct(), "places")
     asked = met.join(probes, ["term", "other", "apart"]).select("row", "phrase", "offset", (F.col("at") - F.col("offset")).alias("at"))
-    found = asked.join(index.words.select("row", "words"), "row")
+    # Texts without such a place are left out before any words travel.
+    texts = index.words.select("row", "words").join(met.select("row").distinct(), "row", "left_semi")
+    found = asked.join(texts, "row")
     there = lambda at: F.when(at >= 0, F.get("words", at))
     in_place = F.forall(F.sequence(F.lit(0), F.size("phrase") - 1), lambda i: F.coalesce(
         there(F.col("at") + i) == F.get("phrase", i), F.lit(False)))
