@@ -34,6 +34,8 @@ _PLACE = np.uint64((1 << 30) - 1)
 # Different surroundings of one gram that are compared in one task; grams with more
 # have their strings counted by hash instead.
 _CROWD = 20_000
+# At most this many grams are handled as frequent.
+_FREQUENT = 1000
 _CHUNK_BYTES = 750_000
 # Texts that a task unpacks at once.
 _UNPACKED_ROWS = 500
@@ -230,8 +232,8 @@ def repeated_spans(spark: SparkSession, docs: DataFrame, least: int = 400) -> Da
 
     found = materialise(spark, _rows(docs).select("row", "text").mapInPandas(
         find, "row long, key long, context long, start int, size int"), "anchors")
-    keys = found.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min("context").alias("a"), F.max("context").alias("b"))
-    shared = materialise(spark, found.join(keys.filter("n > 1").select("key", (F.col("a") != F.col("b")).alias("mixed")), "key"), "shared")
+    keys = found.groupBy("key").agg(F.count(F.lit(1)).alias("n"), (F.min("context") != F.max("context")).alias("mixed"))
+    shared = materialise(spark, _with_keys(found, materialise(spark, keys.filter("n > 1"), "keys")), "shared")
     # One copy of each different surrounding, fetched from a text it was seen in.
     contexts = materialise(spark, shared.filter("mixed").groupBy("key", "context").agg(
         F.count(F.lit(1)).alias("n"), F.min(F.struct("row", "start", "size")).alias("seen")), "contexts")
@@ -253,6 +255,18 @@ def repeated_spans(spark: SparkSession, docs: DataFrame, least: int = 400) -> Da
     return shared.filter("not mixed").select("row", F.col("start").cast("long").alias("start"), (F.col("start") + F.col("size")).cast("long").alias("end")).union(part)
 
 
+def _with_keys(found: DataFrame, keys: DataFrame) -> DataFrame:
+    """Anchors whose gram is in ``keys``, with its ``mixed``.
+
+    Grams that make up over a share of all anchors are so few that they go to every
+    task; their anchors stay where they are.
+    """
+    often = F.col("n") > found.count() / _FREQUENT
+    frequent = F.broadcast(keys.filter(often).drop("n"))
+    rest = found.join(frequent.select("key"), "key", "left_anti").join(keys.filter(~often).drop("n"), "key")
+    return found.join(frequent, "key").unionByName(rest)
+
+
 def _counted(texts: DataFrame, least: int) -> DataFrame:
     """What ``_covered`` finds, for grams with too many surroundings for one task: each string is counted by its hash."""
     def strings(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
