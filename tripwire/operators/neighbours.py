@@ -75,6 +75,10 @@ class Cells:
         return cells[np.argsort(rows, kind="stable")]
 
 
+# Distances over more axes than this are first judged by a matrix product.
+_MANY_AXES = 16
+
+
 def _matrix(features: pd.Series) -> np.ndarray:
     return np.stack(features.to_numpy()).astype(float)
 
@@ -87,15 +91,19 @@ def _nearest(queries: pd.DataFrame, refs: pd.DataFrame, k: int, apart: str | Non
     step = max(PAIRS_AT_ONCE // len(y), 1)
     for start in range(0, len(x), step):
         part = x[start:start + step]
-        dist = np.zeros((len(part), len(y)))
-        for axis in range(x.shape[1]):
-            dist += (part[:, axis, None] - y[None, :, axis]) ** 2
-        dist = np.sqrt(dist)
+        wide, margin = x.shape[1] > _MANY_AXES, 0.0
+        if wide:
+            # One matrix product is fast but rounded, so whatever may be near is measured again below.
+            squares = (part**2).sum(axis=1)[:, None] + (y**2).sum(axis=1)
+            dist, margin = squares - 2 * part @ y.T, 1e-12 * squares.max()
+        else:
+            dist = np.sqrt(sum((part[:, axis, None] - y[None, :, axis]) ** 2 for axis in range(x.shape[1])))
         if apart:
             dist[queries[apart].to_numpy()[start:start + step, None] == refs[apart].to_numpy()[None]] = np.inf
         last = np.partition(dist, k - 1, axis=1)[:, k - 1] if k < len(y) else np.full(len(part), np.inf)
-        q, r = np.nonzero((dist <= last[:, None]) & np.isfinite(dist))
-        found.append(pd.DataFrame({"q": q + start, "rid": ids[r], "dist": dist[q, r]}))
+        q, r = np.nonzero((dist <= last[:, None] + margin) & np.isfinite(dist))
+        near = np.sqrt(((part[q] - y[r]) ** 2).sum(axis=1)) if wide else dist[q, r]
+        found.append(pd.DataFrame({"q": q + start, "rid": ids[r], "dist": near}))
     pairs = pd.concat(found).sort_values(["q", "dist", "rid"])
     return pairs[pairs.groupby("q").cumcount() < k]
 
