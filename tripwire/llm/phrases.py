@@ -21,7 +21,8 @@ def terms(text: Column) -> Column:
 
 @dataclass(frozen=True)
 class PhraseIndex:
-    """``words(row, *keep, words)`` holds each text's words; ``postings(term, row, at)`` says where a term stands."""
+    """``words(row, *keep, n_words, words)`` holds each text's words, parted by spaces;
+    ``postings(term, row, at)`` says where a term stands."""
 
     words: DataFrame
     postings: DataFrame
@@ -29,8 +30,10 @@ class PhraseIndex:
 
 def index_terms(spark: SparkSession, texts: DataFrame, keep: list[str], wanted: DataFrame | None = None) -> PhraseIndex:
     """Index the column ``text`` of ``texts``; ``wanted(term)`` limits the postings to those terms."""
-    words = materialise(spark, texts.select(F.monotonically_increasing_id().alias("row"), *keep, terms(F.col("text")).alias("words")), "words")
-    postings = words.select("row", F.posexplode("words").alias("at", "term"))
+    words = texts.select(F.monotonically_increasing_id().alias("row"), *keep, terms(F.col("text")).alias("words"))
+    # As one string, words take a fraction of the room that they need as an array.
+    words = materialise(spark, words.withColumns({"n_words": F.size("words").cast("long"), "words": F.array_join("words", " ")}), "words")
+    postings = words.filter("n_words > 0").select("row", F.posexplode(F.split("words", " ")).alias("at", "term"))
     if wanted is not None:
         postings = postings.join(wanted.select("term").distinct(), "term", "left_semi")
     return PhraseIndex(words, materialise(spark, postings.select("term", "row", "at"), "postings"))
@@ -74,16 +77,15 @@ def find_phrases(spark: SparkSession, index: PhraseIndex, phrases: DataFrame, sl
         F.col("term").alias("other"), "row", F.col("at").alias("there"))
     met = materialise(spark, places.join(others, ["row", "there", "other"]).select("row", "at", "term", "other", "apart").distinct(), "places")
     asked = met.join(probes, ["term", "other", "apart"]).select("row", "phrase", "offset", (F.col("at") - F.col("offset")).alias("at"))
-    # Texts without such a place are left out before any words travel.
-    texts = index.words.select("row", "words").join(met.select("row").distinct(), "row", "left_semi")
-    found = asked.join(texts, "row")
-    there = lambda at: F.when(at >= 0, F.get("words", at))
-    in_place = F.forall(F.sequence(F.lit(0), F.size("phrase") - 1), lambda i: F.coalesce(
-        there(F.col("at") + i) == F.get("phrase", i), F.lit(False)))
+    found = asked.join(index.words.select("row", "words"), "row")
+    words = F.split("words", " ")
+    in_place = (F.col("at") >= 0) & (F.slice(words, F.greatest("at", F.lit(0)) + 1, F.size("phrase")) == F.col("phrase"))
     if not slack:
         return found.filter(in_place).select("row", "at", "phrase", F.lit(True).alias("exact"))
-    moved = F.forall(F.sequence(F.lit(0), F.size("phrase") - 1), lambda i: F.exists(
-        F.sequence(F.lit(-slack), F.lit(slack)), lambda d: F.coalesce(there(F.col("at") + i + d) == F.get("phrase", i), F.lit(False))))
+    there = lambda text, at: F.coalesce(F.when(at >= 0, F.get(text, at)), F.lit(""))
+    # The one-element array has the text split once for all comparisons.
+    moved = F.exists(F.array(words), lambda text: F.forall(F.sequence(F.lit(0), F.size("phrase") - 1), lambda i: F.exists(
+        F.sequence(F.lit(-slack), F.lit(slack)), lambda d: there(text, F.col("at") + i + d) == F.get("phrase", i))))
     return found.filter(moved).select("row", "at", "phrase", in_place.alias("exact"))
 
 
@@ -107,7 +109,7 @@ def contamination(spark: SparkSession, texts: DataFrame, items: DataFrame, keep:
     whose = found.select("row", "phrase").distinct().join(windows, "phrase").select("row", "words").distinct()
     ids = whose.join(items.filter("item_id is not null"), "words").groupBy("row").agg(
         F.array_sort(F.collect_set(F.col("item_id").cast("string"))).alias("items"))
-    rows = index.words.select("row", *keep, F.size("words").cast("long").alias("n_words"))
+    rows = index.words.select("row", *keep, "n_words")
     return rows.join(hit, "row", "left").join(ids, "row", "left").select(
         *keep, "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
         F.coalesce("items", F.array().cast("array<string>")).alias("items"), F.col("n_hit").isNotNull().alias("contaminated"))
