@@ -4,6 +4,9 @@ import datetime as dt
 
 import pytest
 
+import numpy as np
+from pyspark.sql import functions as F
+
 from tripwire.operators.flow_windows import anchored_windows
 from tripwire.plans import flows as P
 
@@ -41,3 +44,21 @@ def test_point_estimates_are_never_low(spark, request, which):
     out = P.cms_point_estimates(spark, request.getfixturevalue(which)).toPandas()
     assert (out["estimate"] >= out["true_flows"]).all()
     assert (out["estimate"] <= out["true_flows"] + 0.01 * out["true_flows"].sum()).mean() >= 0.98
+
+
+def test_anchors_without_gaps_equal_one_walk(spark):
+    """Captures that never pause cross many blocks; one starts late, one has a gap over whole blocks."""
+    rng = np.random.default_rng(9)
+    minute, want, rows = 60_000_000, set(), []
+    for capture, spans in (("dense", [(0, 70)]), ("gap", [(7, 9), (31, 52)]), ("single", [(44, 44)])):
+        times = sorted({int(t) for a, b in spans for t in rng.integers(a * minute, b * minute + 1, 60 * (b - a) + 1)})
+        anchor = None
+        for t in times:
+            anchor = t if anchor is None or t > anchor + 2 * minute else anchor
+            want.add((capture, anchor))
+        rows += [(capture, t, "s", "d", "1", "2", 1, 1, 1) for t in times]
+    flows = spark.createDataFrame(rows, "capture string, t long, src_addr string, dst_addr string, src_port string, dst_port string,"
+                                  " packets long, bytes long, flows long").withColumn("start_time", F.timestamp_micros("t"))
+    for block in (2, 15, 1000):
+        got = anchored_windows(flows, block_micros=block * minute).select("capture", F.unix_micros("anchor")).distinct().collect()
+        assert {tuple(r) for r in got} == want

@@ -161,8 +161,9 @@ def discretize_flows(flows: DataFrame, categorical: str = "protocol", numeric: s
     firsts = flows.groupBy(categorical).agg(F.min(F.struct("start_time", "flow_id")).alias("_first"))
     cat_codes = firsts.select(categorical, (F.dense_rank().over(Window.orderBy("_first")) - 1)
                               .cast("int").alias("protocol_code"))
-    cuts = flows.agg(F.percentile(F.col(numeric).cast("double"),
-                                  F.array(*[F.lit(i / bins) for i in range(1, bins)]))).scalar()
+    counted = flows.filter(F.col(numeric).isNotNull()).groupBy(F.col(numeric).cast("double").alias("value")).agg(F.count(F.lit(1)).alias("rows"))
+    shares = {f"cut{i}": i / bins for i in range(1, bins)}
+    cuts = stats.value_count_quantiles(counted, [], "value", "rows", shares).select(F.array(*shares)).scalar()
     binned = flows.join(cat_codes, categorical).withColumn("_cuts", cuts).withColumn(
         "value_bin", bin_by_cuts(F.col(numeric), F.col("_cuts")))
     radix = binned.agg(F.max("value_bin") + 1).scalar()
@@ -266,22 +267,22 @@ def perturb_flows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _optimal_inertia(max_k: int):
-    """Exact 1-D k-means by dynamic programming over sorted distinct values,
-    with the divide-and-conquer split search (optimal split points are monotone),
-    O(k * m * log m) for m distinct values."""
+    """Exact 1-D k-means by dynamic programming over sorted value ranges (rows ``w``,
+    their ``mean`` and variance ``spread``), with the divide-and-conquer split search
+    (optimal split points are monotone), O(k * m * log m) for m ranges."""
 
     def run(pdf):
         import numpy as np
         import pandas as pd
 
         pdf = pdf.sort_values("v")
-        v, w = pdf["v"].to_numpy(dtype=float), pdf["w"].to_numpy(dtype=float)
+        v, w, spread = (pdf[c].to_numpy(dtype=float) for c in ("mean", "w", "spread"))
         m = len(v)
         if m == 0:
             return pd.DataFrame({"k": np.arange(1, max_k + 1, dtype="int32"), "inertia": 0.0})
         shift = float(np.average(v, weights=w))
         d = v - shift
-        cw, cs, cq = (np.concatenate([[0.0], np.cumsum(a)]) for a in (w, w * d, w * d * d))
+        cw, cs, cq = (np.concatenate([[0.0], np.cumsum(a)]) for a in (w, w * d, w * (d * d + spread)))
 
         def cost(i, j):
             n = cw[j] - cw[i]
@@ -318,15 +319,17 @@ def elbow(values: DataFrame, col: str, max_k: int = 10) -> DataFrame:
     """``(k, inertia)``: the smallest within-cluster sum of squares of the values
     split into at most k clusters, k = 1..max_k (repeated values all count).
 
-    Values are first reduced to (distinct value, count), a map-side combined
-    aggregate; the exact one-dimensional optimum is then found over that table
-    in one grouped pandas task, so the task holds the feature's distinct values,
-    not its rows.
+    Values are first added up by narrow value range, a map-side combined aggregate.
+    The best borders between ranges are then found in one task, whose table has a fixed
+    greatest size. Small whole numbers have a range each, so their result is exact; a
+    border inside a range shifts by less than 0.14% of its value.
     """
     from tripwire.session import ship_package
 
     ship_package(values.sparkSession)
-    counted = values.groupBy(F.col(col).cast("double").alias("v")).agg(F.count(F.lit(1)).cast("double").alias("w"))
+    v = F.col(col).cast("double")
+    counted = values.filter(v.isNotNull()).groupBy(stats.value_range(v).alias("v")).agg(
+        F.count(F.lit(1)).cast("double").alias("w"), F.avg(v).alias("mean"), F.var_pop(v).alias("spread"))
     return counted.withColumn("_g", F.lit(0)).groupBy("_g").applyInPandas(
         _optimal_inertia(max_k), "k int, inertia double")
 
