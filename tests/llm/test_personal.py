@@ -4,7 +4,7 @@ import hashlib
 import random
 import re
 
-from tripwire.llm.personal import KINDS, base_spans, find_personal_data, learn_spans, luhn, redact
+from tripwire.llm.personal import proposals, KINDS, base_spans, find_personal_data, learn_spans, luhn, redact
 
 _PLAIN = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -104,3 +104,8 @@ def test_redact_merges_overlaps():
 def test_empty_table(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert find_personal_data(spark, empty, learn_spans(spark, empty)).count() == 0
+
+
+def test_a_long_name_before_an_at_sign_is_whole():
+    name = "n" * 700  # made up for the test
+    assert ("email", 4, 4 + 700 + 12) in [(s.kind, s.start, s.end) for s in proposals(f"To: {name}@example.com")]

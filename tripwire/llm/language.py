@@ -123,6 +123,9 @@ def learn_languages(spark: SparkSession, labelled: DataFrame, text_col: str = "t
     are its most frequent ones, as many as make up ``known_share`` of the sample,
     without those that are over three times as frequent in another language. Rows
     without a text or a language are ignored.
+
+    More than ``max_languages`` different labels raise an error, as such a column
+    doesn't hold languages.
     """
     prepare(spark)
     rows = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang"), F.col(id_col).alias("id")).dropna(

@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 from tripwire.llm.boosting import BoostedTrees
 from tripwire.llm.common import prepare, slices
 
+# Held-out candidates of a kind that a threshold needs at least.
+_LEAST_HELD = 20
 KINDS = ("email", "ip", "card", "phone")
 
 
@@ -95,7 +97,10 @@ def proposals(text: str) -> list[Span]:
     """Loose candidates of every kind; they may overlap."""
     found = []
     for m in _AT.finditer(text):
-        local = _LOCAL_REVERSED.match(text[max(0, m.start() - 64):m.start()][::-1]).end()
+        size, local = 64, 64
+        while local == size:  # the name may go on before what was looked at
+            size *= 2
+            local = _LOCAL_REVERSED.match(text[max(0, m.start() - size):m.start()][::-1]).end()
         domain = _LOOSE_DOMAIN.match(text, m.end())
         if local and domain:
             found.append(Span("email", m.start() - local, domain.end()))
@@ -210,8 +215,10 @@ def learn_spans(spark: SparkSession, docs: DataFrame, sample_docs: int = 20_000,
 
     Base spans and their other spellings are positive. Negative are loose candidates
     that touch no base span and fail a check of their kind; others may be real data
-    and teach nothing. A quarter of the candidates is held out to set, per kind,
-    the lowest threshold of at least 0.5 that keeps the wanted precision.
+    and teach nothing. Of more than five candidates a document, in all, a part drawn by
+    hash is used. A quarter of the candidates is held out to set, per kind, the lowest
+    threshold of at least 0.5 that keeps the wanted precision; a kind with fewer than
+    ``_LEAST_HELD`` of them is left to the base patterns.
     """
     prepare(spark)
     rate = min(1.0, sample_docs / max(docs.count(), 1))
@@ -223,7 +230,6 @@ def learn_spans(spark: SparkSession, docs: DataFrame, sample_docs: int = 20_000,
             found = [row for text in part["text"] for row in _training_rows(text)]
             yield pd.DataFrame(found, columns=["kind", "label", "x"])
 
-    # Per document the hundred thousandth part of the sample at most reaches the driver.
     seen = sample.mapInPandas(rows, "kind string, label int, x array<double>")
     seen = seen.withColumn("order", F.xxhash64("kind", "label", "x")).orderBy("order").limit(5 * sample_docs).toPandas()
     if not len(seen):
@@ -238,6 +244,8 @@ def learn_spans(spark: SparkSession, docs: DataFrame, sample_docs: int = 20_000,
         good = np.flatnonzero(np.cumsum(y[own][order]) >= precision * np.arange(1, own.sum() + 1))
         # Halfway between the last candidate that is let in and the next one.
         thresholds[kind] = max(0.5, float(ranked[good[-1]:good[-1] + 2].mean())) if len(good) else 0.9
+        if own.sum() < _LEAST_HELD:
+            thresholds[kind] = 1.1
     return SpanJudge(trees, thresholds)
 
 

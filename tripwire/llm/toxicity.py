@@ -116,15 +116,16 @@ class Lexicon:
         return float(1 / (1 + np.exp(-np.clip(self.slope * (self.evidence(fold(text)) - self.middle), -30, 30))))
 
 
-def learn_lexicon(spark: SparkSession, docs: DataFrame, labels: DataFrame, sample_docs: int = 40_000, max_terms: int = 5000,
-                  min_texts: int = 5, min_weight: float = 2.0) -> Lexicon:
+def learn_lexicon(spark: SparkSession, docs: DataFrame, labels: DataFrame, sample_docs: int = 40_000, min_texts: int = 5,
+                  min_weight: float = 2.0) -> Lexicon:
     """Learn from the texts of ``docs`` that ``labels(doc_id, toxic)`` marks 0 or 1.
 
     About ``sample_docs`` labels are used, taken by a hash of the id.
 
     A term counts once per text. Its weight is the log of how much more of the toxic
-    texts than of the others have it, less one standard error; the heaviest terms
-    stay. Slope and middle of the score are fitted on the same sample.
+    texts than of the others have it, less one standard error. All terms of at least
+    ``min_weight`` in ``min_texts`` toxic texts stay, and all exception phrases seen in as
+    many other texts and no toxic one; the sample bounds their number. Slope and middle of the score are fitted on the same sample.
     """
     prepare(spark)
     marked = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).filter("toxic in (0, 1)")
@@ -147,7 +148,7 @@ def learn_lexicon(spark: SparkSession, docs: DataFrame, labels: DataFrame, sampl
     bad, good = F.col("bad") + 0.5, F.col("good") + 0.5
     weight = F.log(bad / (totals[1] + 1) / (good / (totals[0] + 1))) - F.sqrt(1 / bad + 1 / good)
     top = seen.filter(F.col("bad") >= min_texts).withColumn("weight", weight).filter(F.col("weight") >= min_weight)
-    weights = {r["term"]: r["weight"] for r in top.orderBy(F.desc("weight"), "term").limit(max_terms).collect()}
+    weights = {r["term"]: r["weight"] for r in top.collect()}
     lexicon = Lexicon(weights, set())
     if not weights:
         return Lexicon({}, set(), 1.0, 10.0)
@@ -169,8 +170,7 @@ def learn_lexicon(spark: SparkSession, docs: DataFrame, labels: DataFrame, sampl
 
     around = sample.mapInPandas(phrases, "phrase string, toxic int").groupBy("phrase").agg(
         F.sum("toxic").alias("bad"), F.sum(1 - F.col("toxic")).alias("good"))
-    lexicon.exceptions = {r["phrase"] for r in around.filter((F.col("bad") == 0) & (F.col("good") >= min_texts)).orderBy(
-        F.desc("good"), "phrase").limit(max_terms).collect()}
+    lexicon.exceptions = {r["phrase"] for r in around.filter((F.col("bad") == 0) & (F.col("good") >= min_texts)).collect()}
     shared = spark.sparkContext.broadcast(lexicon)
 
     def evidence(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
