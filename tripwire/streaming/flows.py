@@ -13,28 +13,35 @@ Conventions shared by every job here:
 * A row with a null ``flow_id`` is a time marker (heartbeat): it advances the
   watermark, so that windows can close when traffic is idle or the input has
   ended, and it is never counted.
-* Jobs whose answer is a small table of running totals (peer counts, sketch
-  cells, the sample) write each micro-batch's changed rows to its own
-  ``batch_id=N`` folder with overwrite; a batch replayed after a failure
-  rewrites the same folder, so the output is exactly-once without a
-  transactional sink. The current answer is the latest row per key.
+* Running peer counts and sketch cells are fed by the flows that :func:`ingest`
+  has just accepted, so the flow table is the record of what was counted and the
+  stream keeps no ids. Each micro-batch writes its own counts to a ``batch_id=N``
+  folder with overwrite: a batch replayed after a failure rewrites the same folder.
+  The current answer is the sum over the batches.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tripwire.functions.random import seeded_hash
 from tripwire.operators import peers
 from tripwire.operators.sketch import cms_cell
 from tripwire.sources.tables import NETFLOWS
-from tripwire.streaming.log import log_writer, run_stream
+from tripwire.streaming.log import run_stream
 
 LATENESS = "6 hours"
 
+INGESTED = StructType([*NETFLOWS.fields, StructField("hour", StringType()), StructField("batch_id", LongType())])
+
+Counts = Callable[[DataFrame], DataFrame]
+
 
 def flow_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """Flow records arriving as Parquet files in ``folder``."""
@@ -54,14 +61,25 @@ def _hour_key(ts: Column) -> Column:
     return F.date_format(ts, "yyyy-MM-dd-HH")
 
 
-def _ingest_step(table: str):
-    """Append one micro-batch's new flows to the table.
+def _written_flows(spark: SparkSession, base: str, hours: list[str], batch: int | str = "*") -> DataFrame:
+    """Flows of some hours in the table. Only the folders of these hours are listed."""
+    try:
+        return spark.read.schema(INGESTED).option("basePath", base).parquet(
+            f"{base}/capture=*/hour={{{','.join(hours)}}}/batch_id={batch}")
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], INGESTED)
+
+
+def _ingest_step(table: str, counts: dict[str, Counts]):
+    """Append one micro-batch's new flows to the table, then count them.
 
     The table is partitioned by capture, hour of ``start_time`` and batch id.
-    A copy is identical to its original, so it lies in the same (capture, hour)
-    partitions: the batch is anti-joined with just those partitions of earlier
-    batches, whatever the lateness. A replayed batch overwrites its own
-    ``batch_id`` partitions, so the append is exactly-once.
+    A copy is identical to its original, so it lies in the same hour: the batch is
+    anti-joined with just the touched hours of earlier batches, whatever the
+    lateness. A replayed batch overwrites its own ``batch_id`` partitions, so the
+    append is exactly-once, and so are the counts, which read these partitions back.
     """
     base = table.rstrip("/")
 
@@ -69,32 +87,31 @@ def _ingest_step(table: str):
         spark = batch.sparkSession
         rows = batch.filter(F.col("flow_id").isNotNull()).dropDuplicates(["flow_id"]).withColumn(
             "hour", _hour_key(F.col("start_time")))
-        touched = [tuple(r) for r in rows.select("capture", "hour").distinct().collect()]
-        if not touched:
+        hours = sorted(r[0] for r in rows.select("hour").distinct().collect())
+        if not hours:
             return
-        try:
-            written = spark.read.option("basePath", base).parquet(base)
-        except AnalysisException:
-            written = None
-        if written is not None:
-            hours = sorted({h for _, h in touched})
-            earlier = written.filter(F.col("hour").isin(hours) & (F.col("batch_id") < batch_id)).select(
-                "capture", "hour", "flow_id")
-            rows = rows.join(earlier, ["capture", "hour", "flow_id"], "left_anti")
-        (rows.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("capture", "hour", "batch_id").parquet(base))
+        earlier = _written_flows(spark, base, hours).filter(F.col("batch_id") < batch_id).select("hour", "flow_id")
+        (rows.join(earlier, ["hour", "flow_id"], "left_anti").withColumn("batch_id", F.lit(batch_id))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("capture", "hour", "batch_id").parquet(base))
+        for folder, count in counts.items():
+            count(_written_flows(spark, base, hours, batch_id)).write.mode("overwrite").parquet(
+                f"{folder.rstrip('/')}/batch_id={batch_id}")
 
     return step
 
 
-def ingest(stream: DataFrame, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+def ingest(stream: DataFrame, table: str, checkpoint: str, counts: dict[str, Counts] | None = None,
+           available_now: bool = True) -> StreamingQuery:
     """Append each distinct flow once to the Parquet flow table at ``table``.
 
     Exact for any arrival order: no dedupe state is kept in the stream; the
     table itself is the record of what was written (see :func:`_ingest_step`).
+    ``counts`` maps a folder to the counts to keep there of the accepted flows, such
+    as :func:`peer_counts` or :func:`sketch_cells`; :func:`running_totals` reads them.
     """
     w = (stream.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
-         .foreachBatch(_ingest_step(table)))
+         .foreachBatch(_ingest_step(table, counts or {})))
     return run_stream(w, available_now)
 
 
@@ -130,55 +147,35 @@ def write_minute_windows(stream: DataFrame, roles: DataFrame, table: str, checkp
     return run_stream(w, available_now)
 
 
-def latest(spark: SparkSession, folder: str, keys: list[str], values: list[str]) -> DataFrame:
-    """The newest logged row of each key (rows of later batches win)."""
-    log = spark.read.parquet(folder)
-    return log.groupBy(*keys).agg(*[F.max_by(c, "batch_id").alias(c) for c in values])
-
-
-def exact_distinct(stream: DataFrame) -> DataFrame:
-    """Each flow once, for any arrival order: the stream keeps the ids it has
-    seen as state. Filter to the population first, so the state holds only the
-    ids that are counted."""
-    return stream.filter(F.col("flow_id").isNotNull()).dropDuplicates(["flow_id"])
+def running_totals(spark: SparkSession, folder: str, keys: list[str], count: str) -> DataFrame:
+    """Sum of the counts of all batches for each key."""
+    return spark.read.parquet(folder).groupBy(*keys).agg(F.sum(count).alias(count))
 
 
-def peer_counts(stream: DataFrame, roles: DataFrame) -> DataFrame:
-    """Running flows per (infected host, peer); a self-flow counts once."""
+def peer_counts(roles: DataFrame) -> Counts:
+    """Flows per (infected host, peer); a self-flow counts once."""
     infected = roles.filter(F.col("role") == "infected")
-    touching = peers.flows_of_hosts(stream.filter(F.col("flow_id").isNotNull()), infected)
-    return touching.dropDuplicates(["flow_id", "host"]).groupBy("host", "peer").agg(
+    return lambda flows: peers.flows_of_hosts(flows, infected).groupBy("host", "peer").agg(
         F.count(F.lit(1)).alias("flows"))
 
 
-def write_peer_counts(stream: DataFrame, roles: DataFrame, folder: str, checkpoint: str,
-                      available_now: bool = True) -> StreamingQuery:
-    return run_stream(log_writer(peer_counts(stream, roles), folder, checkpoint), available_now)
-
-
 def read_peer_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return latest(spark, folder, ["host", "peer"], ["flows"])
-
-
-def sketch_cells(stream: DataFrame, host: str, width: int, depth: int, seed: int = 0) -> DataFrame:
-    """Running count-min cells ``(sketch_row, bucket, count)`` over the peers of
-    ``host``; the state is at most ``width * depth`` rows."""
-    h = F.lit(host)
-    pop = peers.flows_of_host(exact_distinct(stream.filter((F.col("src_addr") == h) | (F.col("dst_addr") == h))),
-                              host)
-    cells = pop.select(F.explode(F.sequence(F.lit(0), F.lit(depth - 1))).alias("sketch_row"), "peer").withColumn(
-        "bucket", cms_cell(F.col("peer"), F.col("sketch_row"), width, seed))
-    return cells.groupBy("sketch_row", "bucket").agg(F.count(F.lit(1)).alias("count"))
+    return running_totals(spark, folder, ["host", "peer"], "flows")
 
 
-def write_sketch(stream: DataFrame, host: str, width: int, depth: int, folder: str, checkpoint: str,
-                 seed: int = 0, available_now: bool = True) -> StreamingQuery:
-    return run_stream(log_writer(sketch_cells(stream, host, width, depth, seed), folder, checkpoint), available_now)
+def sketch_cells(host: str, width: int, depth: int, seed: int = 0) -> Counts:
+    """Count-min cells ``(sketch_row, bucket, count)`` over the peers of ``host``, at most
+    ``width * depth`` for each batch. Sketches of batches add up to that of all flows."""
+    def cells(flows: DataFrame) -> DataFrame:
+        found = peers.flows_of_host(flows, host).select(
+            F.explode(F.sequence(F.lit(0), F.lit(depth - 1))).alias("sketch_row"), "peer")
+        bucket = cms_cell(F.col("peer"), F.col("sketch_row"), width, seed).cast("int")
+        return found.groupBy("sketch_row", bucket.alias("bucket")).agg(F.count(F.lit(1)).alias("count"))
+    return cells
 
 
 def read_sketch(spark: SparkSession, folder: str) -> DataFrame:
-    out = latest(spark, folder, ["sketch_row", "bucket"], ["count"])
-    return out.select(F.col("sketch_row").cast("int"), F.col("bucket").cast("int"), F.col("count").cast("long"))
+    return running_totals(spark, folder, ["sketch_row", "bucket"], "count")
 
 
 def _sample_step(folder: str, host: str, k: int, seed: int):
