@@ -27,7 +27,8 @@ def with_positions(
     ``(order_key, *tie_cols)`` order, and optionally the group size.
 
     ``order_key`` must be numeric; ``bucket_width`` is the span of order-key values
-    numbered by one task.
+    numbered by one task. Use this where a span can hold only so many rows, such as
+    hourly readings; :func:`number_rows` suits any other order.
     """
     keyed = df.withColumn("_ok", order_key).withColumn("_ob", F.floor(F.col("_ok") / F.lit(bucket_width)))
     inside = Window.partitionBy(*group_cols, "_ob").orderBy("_ok", *tie_cols)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tripwire.functions.random import seeded_hash, seeded_uniform
 from tripwire.operators.neighbours import knn
-from tripwire.operators.position import with_positions
+from tripwire.operators.position import number_rows
 
 # Synthetic rows have no txid; for neighbour searches after oversampling they
 # get a ``row_id`` above every real one, from a 62-bit hash of (parent, j), so that
@@ -84,7 +84,7 @@ def smote(m: DataFrame, ratio: float = 0.3, k: int = 5, seed: int = 0, by: Seque
     spread evenly in a seeded random order: each gets floor(G / m) rows and the
     first G mod m one more."""
     minority = m.filter(F.col("label") == 1)
-    pos = with_positions(minority.select(*by, "id"), list(by), seeded_hash(seed, "id"), ["id"], float(1 << 56), "_p")
+    pos = number_rows(minority.select(*by, "id", seeded_hash(seed, "id").alias("_order")), list(by), ["_order", "id"], "_p")
     extra = (F.col("_p") < F.col("_g") % F.col("_mi")).cast("long")
     quota = with_shortfall(pos, m, ratio, by).select(*by, "id", (F.floor(F.col("_g") / F.col("_mi")) + extra).alias("n"))
     return _as_output(m, by).unionByName(_interpolate(quota, minority, k, seed, by))

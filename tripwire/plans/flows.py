@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tripwire.operators import flow_windows as fw
 from tripwire.operators import peers, sketch, stats
 from tripwire.operators.encode import bin_by_cuts
-from tripwire.operators.position import with_positions
+from tripwire.operators.position import number_rows
 from tripwire.session import work_path
 from tripwire.sources.flows import distinct_flows, write_normalised_flows, write_parsed_flows
 from tripwire.sources.tables import read_table
@@ -219,29 +219,30 @@ def protocol_shares(spark: SparkSession, root: str) -> DataFrame:
 def code_windows(coded: DataFrame, window: int = 4) -> DataFrame:
     """``(host, position, codes)``: runs of ``window`` consecutive codes per host.
 
-    ``coded`` has ``host, start_time, flow_id, code``. Windows start at positions
+    ``coded`` has ``host, place, flows, code``. Windows start at positions
     0 .. n - window - 1 (the last complete run is left out). Each flow is sent to
     the few windows containing it, so no host's history meets in one task.
     """
-    pos = with_positions(coded, ["host"], F.unix_micros("start_time"), ["flow_id"], 60_000_000,
-                         pos_col="_p", size_col="_n")
-    lo = F.greatest(F.lit(0), F.col("_p") - (window - 1))
-    hi = F.least(F.col("_p"), F.col("_n") - window - 1)
+    lo = F.greatest(F.lit(0), F.col("place") - (window - 1))
+    hi = F.least(F.col("place"), F.col("flows") - window - 1)
     starts = F.when(lo <= hi, F.sequence(lo, hi)).otherwise(F.array().cast("array<long>"))
-    parts = pos.select("host", "_p", "code", F.explode(starts).alias("position"))
+    parts = coded.select("host", "place", "code", F.explode(starts).alias("position"))
     g = parts.groupBy("host", "position").agg(
-        F.sort_array(F.collect_list(F.struct((F.col("_p") - F.col("position")).alias("o"), "code"))).alias("_oc"))
+        F.sort_array(F.collect_list(F.struct((F.col("place") - F.col("position")).alias("o"), "code"))).alias("_oc"))
     return g.select("host", F.col("position").cast("int"),
                     F.transform("_oc", lambda x: x["code"]).cast("array<int>").alias("codes"))
 
 
-def coded_host_flows(spark: SparkSession, root: str) -> DataFrame:
-    """Encoded labelled flows with each known host at either end."""
+def coded_host_flows(spark: SparkSession, root: str, host: str | None = None) -> DataFrame:
+    """``(host, place, flows, code)``: encoded labelled flows with each known host, or only
+    ``host``, at either end. ``place`` counts from 0 in time order, ``flows`` is the host's total."""
     flows = distinct_flows(spark, root, ["start_time", "protocol", "packets", "label", "src_addr", "dst_addr"], LABELLED)
     codes = discretize_flows(flows)
+    known = _roles(spark, root)
     hosts = peers.flows_of_hosts(flows.select("flow_id", "start_time", "src_addr", "dst_addr"),
-                                 _roles(spark, root))
-    return hosts.join(codes, "flow_id").select("host", "start_time", "flow_id", "code")
+                                 known if host is None else known.filter(F.col("host_addr") == host))
+    coded = hosts.join(codes, "flow_id").select("host", "start_time", "flow_id", "code")
+    return number_rows(coded, ["host"], ["start_time", "flow_id"], "place", "flows").select("host", "place", "flows", "code")
 
 
 def sliding_sequences(spark: SparkSession, root: str, window: int = 4) -> DataFrame:

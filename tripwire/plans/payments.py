@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tripwire.functions.random import seeded_hash
 from tripwire.operators import encode, stats
-from tripwire.operators.position import with_positions
-from tripwire.operators.trailing import AMOUNT_TYPE, DAY_MICROS, Frame, trailing_totals
+from tripwire.operators.position import number_rows
+from tripwire.operators.trailing import AMOUNT_TYPE, Frame, trailing_totals
 from tripwire.sources.payments import clean_payments, write_clean_payments
 
 CATEGORY_COLUMNS = ["issuercountry", "txvariantcode", "currencycode", "shoppercountry",
@@ -140,12 +140,8 @@ def assign_folds(clean: DataFrame, k: int = 10, shuffled: bool = False, seed: in
     """Stratified folds: within each label, fold i takes the i-th consecutive block
     of rows in ``(time, key)`` order (or a seeded permutation); the first n mod k
     folds get one extra row."""
-    if shuffled:
-        order, ties, width = seeded_hash(seed, key), [key], float(1 << 50)
-    else:
-        order, ties, width = F.unix_micros(F.col(time_col)), [key], DAY_MICROS
-    pos = with_positions(clean.select(key, label_col, time_col), [label_col], order, ties, width,
-                         pos_col="_p", size_col="_n")
+    order = seeded_hash(seed, key) if shuffled else F.col(time_col)
+    pos = number_rows(clean.select(key, label_col, order.alias("_order")), [label_col], ["_order", key], "_p", "_n")
     q = F.floor(F.col("_n") / k)
     m = F.col("_n") % k
     big = m * (q + 1)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripwire.operators.position import with_positions
+from tripwire.operators.position import number_rows
 from tripwire.session import work_path
 from tripwire.sources.tables import read_table
 
@@ -99,11 +99,10 @@ def distinct_flows(spark: SparkSession, root: str, columns: list[str] | None = N
     return df.dropDuplicates(["flow_id"])
 
 
-def with_sequence(flows: DataFrame, bucket_micros: int = 60_000_000) -> DataFrame:
+def with_sequence(flows: DataFrame) -> DataFrame:
     """Add ``seq``: 0-based position of each flow in (start_time, flow_id) order
-    within its capture, numbered per time bucket so one capture spans many tasks."""
-    return with_positions(flows, ["capture"], F.unix_micros(F.col("start_time")), ["flow_id"],
-                          bucket_micros, pos_col="seq")
+    within its capture."""
+    return number_rows(flows, ["capture"], ["start_time", "flow_id"], "seq")
 
 
 NORMALISED_COLUMNS = ["flow_id", "capture", "seq", "start_time", "duration", "protocol", "src_addr",
