@@ -47,6 +47,14 @@ def test_targets_and_taken_words(spark):
     assert sorted(map(str, again)) == sorted(map(str, got))
 
 
+def test_the_seed_draws_which_documents_are_taken(spark):
+    docs = spark.createDataFrame([(i, "ab"[i % 2], "w " * (1 + i % 5)) for i in range(400)], "doc_id long, source string, text string")
+    draws = [{r.doc_id: r.copies for r in mix_sources(spark, docs, seed=seed).collect()} for seed in range(6)]
+    assert len({tuple(sorted(d.items())) for d in draws}) > 1
+    # Every document is expected 2/3 or 4/3 times, so a draw takes it that often, rounded either way.
+    assert all(d[i] in ((0, 1) if i % 2 == 0 else (1, 2)) for d in draws for i in range(400))
+
+
 def test_empty_table_and_repeated_ids(spark):
     schema = "doc_id long, source string, text string"
     assert mix_sources(spark, spark.createDataFrame([], schema)).count() == 0

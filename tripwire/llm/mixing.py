@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -40,15 +42,15 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = (1, 2, 3), max
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), max_repeats: float = 3.0,
-                offset: float = 0.5497, size: Column | None = None) -> DataFrame:
+                seed: int = 0, size: Column | None = None) -> DataFrame:
     """How often to take each document so that sources come near their target sizes.
 
     Returns ``(doc_id, source, size, source_size, target, copies, taken)`` for every
     row. A document of a source is expected ``target / source_size`` times. These
-    expectations are summed along the source, the offset is added once, and a
-    document is taken once for each whole number that its step crosses. The order
+    expectations are summed along the source, one offset drawn from the seed is added,
+    and a document is taken once for each whole number that its step crosses. The order
     puts documents of like size together, so that every size is sampled evenly. It
-    depends on ids and sizes only: reruns agree.
+    depends on ids and sizes only: reruns with one seed agree.
 
     Null texts have size 0; a source of empty texts has target 0 and its documents
     are not taken. A null source is a source. Rows repeated under one id are
@@ -70,6 +72,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, weights: tuple[float, ...]
         F.col("c.source").alias("of"), F.col("step").alias("of_step"), F.col("run").alias("of_run"), "earlier", "source_size", "target")
     placed = numbered.join(counts, F.expr("source <=> of and step = of_step and run = of_run"))
     each = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
+    offset = random.Random(seed).random()
     upto = lambda place: F.floor(place * each + F.lit(offset))
     at = F.col("earlier") + F.col("place")
     return placed.withColumn("copies", F.least(upto(at) - upto(at - 1), F.ceil(F.lit(max_repeats))).cast("long")).select(
