@@ -4,7 +4,7 @@ import random
 
 import numpy as np
 
-from tripwire.llm.sketches import containment, fingerprint_texts, from_text, merge, sketch, to_text
+from tripwire.llm.sketches import containment, fingerprint_texts, from_text, likeness, merge, sketch, to_text
 
 
 def _text(rng, n):
@@ -26,6 +26,34 @@ def test_containment_of_unequal_texts():
     assert np.array_equal(from_text(to_text(b)), b)
 
 
+def _shingles(text):
+    words = text.split()
+    return {tuple(words[i:i + 5]) for i in range(max(len(words) - 4, 1))}
+
+
+def test_likeness_against_all_shingles():
+    rng = random.Random(3)
+    for n in [*range(8, 132, 3), 200, 1000, 5000]:
+        text = _text(rng, n)
+        words = text.split()
+        edited = " ".join(words[:n - n // 4]) + " " + _text(rng, n // 4)
+        both, a, b = _shingles(text) & _shingles(edited), _shingles(text), _shingles(edited)
+        want = max(len(both) / len(a), len(both) / len(b))
+        got = likeness(*sketch([text, edited]))
+        assert abs(got - want) < (1e-9 if n <= 132 else 0.3 if n < 1000 else 0.12), n
+
+
+def test_short_texts_meet_long_ones():
+    rng = random.Random(4)
+    long = _text(rng, 3000)
+    part = " ".join(long.split()[500:620])
+    whole, short, other = sketch([long, part, _text(rng, 120)])
+    assert len(short) == 116 and containment(short, whole) == 1 and containment(other, whole) == 0
+    assert np.array_equal(merge(short, whole), whole) and len(merge(short, other)) == 232
+    repeated, again = sketch(["ha " * 5000, "ha " * 9000])
+    assert len(repeated) == 1 and likeness(repeated, again) == 1
+
+
 def test_table(spark):
     rng = random.Random(2)
     texts = [None, "", " \n", "one", "One", "a b c d e", _text(rng, 90_000), *(_text(rng, rng.randint(1, 400)) for _ in range(50))]

@@ -3,7 +3,7 @@
 Such a sketch samples the shingles themselves, not a fixed number per document. It
 grows with the document, sketches of parts merge by union, and the share of one
 sketch that another holds estimates how much of one text the other contains, even
-if one is far longer.
+if one is far longer. Short texts keep all of their hashes, as an eighth of a few says little.
 """
 
 from __future__ import annotations
@@ -20,22 +20,26 @@ from tripwire.llm.shingles import shingle_hashes
 
 _SLICE_CHARS = 300_000
 
+# Share of the hash range that a long text's sketch covers.
+SHARE = 1 / 8
 
-def sketch(texts: list[str | None], words: int = 5, share: float = 1 / 8) -> list[np.ndarray]:
+
+def _limit(share: float) -> np.uint64:
+    return np.uint64(int(share * 2**64) - 1)
+
+
+def sketch(texts: list[str | None], words: int = 5, share: float = SHARE, short: int = 128) -> list[np.ndarray]:
     """Sorted hashes below ``share`` of the range for each text, without repeats.
 
-    A text with words whose hashes are all above it keeps its smallest one, so that
-    only a null text or one without words has an empty sketch.
+    A text of up to ``short`` shingles keeps all of its hashes, as does one that has
+    none below the share. Only a null text or one without words has an empty sketch.
     """
     hashes, count = shingle_hashes(texts, words)
+    low = hashes <= _limit(share)
+    seen = np.append(0, np.cumsum(low))
     ends = np.cumsum(count)
-    limit = np.uint64(int(share * 2**64) - 1)
-    low = hashes <= limit
-    full = np.flatnonzero(count)
-    if len(full):
-        starts = (ends - count)[full]
-        bare = np.add.reduceat(low, starts, dtype=np.int64) == 0
-        low |= np.repeat(bare, count[full]) & (hashes == np.repeat(np.minimum.reduceat(hashes, starts), count[full]))
+    whole = (count <= short) | (seen[ends] == seen[ends - count])
+    low |= np.repeat(whole, count)
     owner = np.repeat(np.arange(len(texts)), count)[low]
     kept = hashes[low]
     order = np.lexsort((kept, owner))
@@ -45,21 +49,30 @@ def sketch(texts: list[str | None], words: int = 5, share: float = 1 / 8) -> lis
     return np.split(kept, np.searchsorted(owner, np.arange(1, len(texts))))
 
 
-def merge(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+def _alike(a: np.ndarray, b: np.ndarray, share: float) -> tuple[np.ndarray, np.ndarray]:
+    """Both sketches at the smaller of their shares: one without a hash above ``share`` may have left such hashes out."""
+    limit = _limit(share)
+    if len(a) and len(b) and min(a[-1], b[-1]) <= limit:
+        return a[a <= limit], b[b <= limit]
+    return a, b
+
+
+def merge(a: np.ndarray, b: np.ndarray, share: float = SHARE) -> np.ndarray:
     """Sketch of two texts together; shingles across their border are missing."""
-    return np.union1d(a, b)
+    return np.union1d(*_alike(a, b, share))
 
 
-def containment(a: np.ndarray, b: np.ndarray) -> float:
+def containment(a: np.ndarray, b: np.ndarray, share: float = SHARE) -> float:
     """Estimated share of ``a``'s shingles that ``b`` has: 1 for two empty sketches, 0 if only one is empty."""
     if not len(a) or not len(b):
         return float(len(a) == len(b))
-    return len(np.intersect1d(a, b, assume_unique=True)) / len(a)
+    a, b = _alike(a, b, share)
+    return len(np.intersect1d(a, b, assume_unique=True)) / max(len(a), 1)
 
 
-def likeness(a: np.ndarray, b: np.ndarray) -> float:
+def likeness(a: np.ndarray, b: np.ndarray, share: float = SHARE) -> float:
     """The larger of the two containments: 1 if one text lies within the other."""
-    return max(containment(a, b), containment(b, a))
+    return max(containment(a, b, share), containment(b, a, share))
 
 
 def to_text(hashes: np.ndarray) -> str:
@@ -72,7 +85,7 @@ def from_text(text: str) -> np.ndarray:
 
 
 def fingerprint_texts(spark: SparkSession, docs: DataFrame, columns: list[str], compare: list[tuple[str, str]] = (),
-                      words: int = 5, share: float = 1 / 8, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
+                      words: int = 5, share: float = SHARE, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
     """Fingerprint several text columns of each row and compare some of them.
 
     Returns the columns ``keep``, ``<column>_fingerprint`` for each column and
@@ -101,7 +114,7 @@ def fingerprint_texts(spark: SparkSession, docs: DataFrame, columns: list[str],
                     known |= zip(waiting, sketch(list(waiting), words, share))
                     for j in range(done, i + 1):
                         own = dict(zip(names, (known[t] for t in texts[j])))
-                        rows.append((kept[j], *(to_text(own[c]) for c in columns), *(likeness(own[a], own[b]) for a, b in compare)))
+                        rows.append((kept[j], *(to_text(own[c]) for c in columns), *(likeness(own[a], own[b], share) for a, b in compare)))
                     done, size = i + 1, 0
                     waiting.clear()
             if rows:
