@@ -237,7 +237,8 @@ def fraud_classifier_comparison(spark: SparkSession, root: str, ratio: float = 0
     for f in C.folds_of(m):
         rows, test = train.filter(F.col("held") == f), m.filter(F.col("fold") == f)
         bayes = C.gaussian_bayes_score(test, C.gaussian_bayes_fit(rows, dims), dims)
-        logistic = C.logistic_fit_score(C.robust_scaled(rows, rows, dims), C.robust_scaled(rows, test, dims))
+        scale = C.robust_scale(rows, dims)
+        logistic = C.logistic_fit_score(scale(rows), scale(test))
         parts += [scores.select(F.lit(name).alias("classifier"), "id", "probability")
                   for name, scores in (("gaussian_bayes", bayes), ("logistic", logistic))]
     scored = written(spark, reduce(DataFrame.unionByName, parts), "classifier-scores")
