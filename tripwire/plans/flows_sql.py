@@ -155,3 +155,34 @@ sets(feature_set, up, ub) AS (VALUES ('packets', 1, 0), ('bytes', 0, 1), ('both'
 SELECT feature_set, step::INT AS step, flow_id, packets + up * dp AS packets, bytes + ub * db AS bytes
 FROM flows, steps, sets WHERE label = 'Botnet'
 """
+
+CONTROL_SERVERS_SQL = f"""
+WITH {DISTINCT_FLOWS},
+ends AS (
+  SELECT src_addr AS addr, dst_addr AS peer, start_time FROM flows WHERE src_addr <> dst_addr
+  UNION ALL SELECT dst_addr, src_addr, start_time FROM flows WHERE src_addr <> dst_addr),
+marked AS (SELECT e.*, coalesce(r.role = 'infected', false) AS infected
+           FROM ends e LEFT JOIN host_roles r ON r.host_addr = e.peer),
+counted AS (
+  SELECT addr, count(DISTINCT peer) FILTER (infected) AS infected_hosts,
+    count(DISTINCT peer) FILTER (NOT infected) AS other_hosts, count(*) FILTER (infected) AS flows,
+    min(start_time) FILTER (infected) AS first_seen, max(start_time) FILTER (infected) AS last_seen
+  FROM marked WHERE addr NOT IN (SELECT host_addr FROM host_roles) GROUP BY addr),
+rated AS (
+  SELECT *, infected_hosts / (SELECT count(DISTINCT peer) FROM marked WHERE infected) AS reach,
+    infected_hosts / (infected_hosts + other_hosts) AS exclusivity
+  FROM counted WHERE infected_hosts > 0)
+SELECT *, (infected_hosts >= 2 AND reach >= 0.5 AND exclusivity >= 0.5)::INT AS is_control FROM rated
+"""
+
+CONTROL_SERVER_SWEEP_SQL = f"""
+WITH servers AS (SELECT addr FROM ({CONTROL_SERVERS_SQL}) WHERE is_control = 1),
+parsed AS ({FLOW_TEXT_PARSE_SQL}),
+contacts AS (
+  SELECT *, CASE WHEN src_ip IN (FROM servers) THEN src_ip ELSE dst_ip END AS server,
+    CASE WHEN src_ip IN (FROM servers) THEN dst_ip ELSE src_ip END AS host
+  FROM parsed WHERE (src_ip IN (FROM servers)) <> (dst_ip IN (FROM servers)))
+SELECT source_file, host, any_value(role) AS role, count(DISTINCT server) AS servers, count(*) AS flows,
+  sum(bytes)::BIGINT AS bytes, min(start_time) AS first_contact
+FROM contacts LEFT JOIN host_roles ON host_addr = host GROUP BY source_file, host
+"""
