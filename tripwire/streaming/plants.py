@@ -19,7 +19,7 @@ from tripwire.sources.tables import DETECTOR_SIGNALS, PLANT_READINGS
 from tripwire.streaming.log import log_writer, run_stream
 
 # Longer than an hour and shorter than two: hours that follow each other share a session.
-_SESSION_GAP = "90 minutes"
+SESSION_GAP = "90 minutes"
 
 
 def reading_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
@@ -54,7 +54,7 @@ def alarmed_hours(readings: DataFrame, detector: DataFrame) -> DataFrame:
 
 def incidents(alarms: DataFrame) -> DataFrame:
     """``(site, start_time, end_time, hours, peak_residual)`` of each run of alarmed hours."""
-    runs = alarms.groupBy("site", F.session_window("reading_time", _SESSION_GAP)).agg(
+    runs = alarms.groupBy("site", F.session_window("reading_time", SESSION_GAP)).agg(
         F.min("reading_time").alias("start_time"), F.max("reading_time").alias("end_time"),
         F.max("residual").alias("peak_residual"))
     hours = F.timestamp_diff("HOUR", F.col("start_time"), F.col("end_time")) + 1
