@@ -23,7 +23,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripwire.llm.common import materialise, prepare, whole_groups
-from tripwire.llm.components import connected_components, local_roots
+from tripwire.llm.components import local_roots
+from tripwire.operators.graph import connected_components
 
 _SUBSPACES, _CODEWORDS = 8, 64
 # Lists hold about this many rows, until there are so many lists; the centroids and
