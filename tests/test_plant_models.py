@@ -1,12 +1,14 @@
 """PCA spectrum, Q threshold and autocorrelations against numpy on the same rows."""
 
+import datetime as dt
+
 import numpy as np
 from pyspark.sql import functions as F
 
 from tripwire.plans import plant_models as M
 from tripwire.plans.plants import series_long
 from tripwire.sources.plants import plant_hours
-from tripwire.sources.tables import DETECTOR_SIGNALS
+from tripwire.sources.tables import DETECTOR_SIGNALS, PLANT_READINGS, PLANT_SIGNALS
 
 
 def test_spectrum_matches_numpy(spark, sf001):
@@ -21,6 +23,23 @@ def test_spectrum_matches_numpy(spark, sf001):
         assert (g["k99"] == int(np.argmax(cum > 0.99)) + 1).all()
 
 
+def test_scaling_keeps_hours_whole(spark, tmp_path):
+    """Hours that come twice count once, and none is shuffled again to be scaled."""
+    rng = np.random.default_rng(2)
+    # Made-up readings of one plant: an hour's signals are drawn at random, one never changes.
+    fields = [f.name for f in PLANT_READINGS]
+    rows = [("a", split, dt.datetime(2020, month, 1, hour), *[7.0 if c == DETECTOR_SIGNALS[0] else float(rng.random()) for c in PLANT_SIGNALS], 0)
+            for month, split in ((1, "train"), (2, "calib"), (3, "test")) for hour in range(8)]
+    spark.createDataFrame(rows + rows[:5], PLANT_READINGS).write.parquet(f"{tmp_path}/plant_readings.parquet")
+    wide = M.scaled_wide(spark, str(tmp_path))
+    assert "hashpartitioning" not in wide._jdf.queryExecution().executedPlan().toString()
+    got = wide.toPandas().sort_values("reading_time")[DETECTOR_SIGNALS].to_numpy()
+    x = np.array([[r[fields.index(c)] for c in DETECTOR_SIGNALS] for r in rows])
+    fit = np.repeat([0, 1, 0], 8)
+    mean, spread = (np.array([f(x[i * 8:i * 8 + 8], axis=0) for i in (0, 1)])[fit] for f in (np.mean, np.std))
+    assert np.allclose(got, (x - mean) / np.where(spread < 1e-12, 1.0, spread))
+
+
 def test_q_threshold_formula(spark):
     # Made-up spectrum: eigenvalues 5, 3, 1, 0.5, 0.5 (sum 10).
     ev = [5.0, 3.0, 1.0, 0.5, 0.5]

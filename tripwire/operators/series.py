@@ -17,6 +17,32 @@ SAX_BREAKPOINTS_5 = [-0.84, -0.25, 0.25, 0.84]
 SAX_SEGMENTS = {"train": 500, "calib": 250, "test": 125}
 
 
+# The split whose statistics scale each split.
+FIT_SPLITS = {"train": "train", "calib": "calib", "test": "train"}
+
+
+def _fit_split(fit_split_of: dict[str, str]) -> Column:
+    return F.element_at(F.create_map(*[F.lit(x) for pair in fit_split_of.items() for x in pair]), F.col("split"))
+
+
+def _scaled(value: Column, mean: Column, deviation: Column) -> Column:
+    return (value - mean) / F.when(deviation == 0, F.lit(1.0)).otherwise(deviation)
+
+
+def split_statistics(wide: DataFrame, signals: list[str]) -> DataFrame:
+    """Mean and population deviation of each signal column, one row per plant split."""
+    return wide.groupBy("site", F.col("split").alias("_fit")).agg(
+        *[f(c).alias(f"{name}_{c}") for c in signals for name, f in (("_m", F.avg), ("_s", F.stddev_pop))])
+
+
+def standard_scale_wide(wide: DataFrame, statistics: DataFrame, signals: list[str]) -> DataFrame:
+    """As :func:`standard_scale`, for hours with one column per signal and their
+    :func:`split_statistics`. Hours stay whole, so none is shuffled once per signal."""
+    rows = wide.withColumn("_fit", _fit_split(FIT_SPLITS)).join(statistics, ["site", "_fit"], "left")
+    return rows.select("site", "split", "reading_time",
+                       *[_scaled(F.col(c), F.col(f"_m_{c}"), F.col(f"_s_{c}")).alias(c) for c in signals])
+
+
 def standard_scale(long: DataFrame, fit_split_of: dict[str, str] | None = None) -> DataFrame:
     """``scaled = (value - mean) / std`` with population statistics per (site,
     sensor) from the fit split (std 0 taken as 1; null stays null).
@@ -24,15 +50,12 @@ def standard_scale(long: DataFrame, fit_split_of: dict[str, str] | None = None)
     ``fit_split_of`` maps each split to the split whose statistics scale it;
     by default train and test use train, calib uses itself.
     """
-    fit_split_of = fit_split_of or {"train": "train", "calib": "calib", "test": "train"}
     st = long.groupBy("site", "split", "sensor").agg(
         F.avg("value").alias("_m"), F.stddev_pop("value").alias("_s"))
-    fit = F.create_map(*[x for k, v in fit_split_of.items() for x in (F.lit(k), F.lit(v))])
-    rows = long.withColumn("_fit", F.element_at(fit, F.col("split")))
+    rows = long.withColumn("_fit", _fit_split(fit_split_of or FIT_SPLITS))
     st = st.withColumnRenamed("split", "_fit")
     j = rows.join(st, ["site", "_fit", "sensor"], "left")
-    sd = F.when(F.col("_s") == 0, F.lit(1.0)).otherwise(F.col("_s"))
-    return j.withColumn("scaled", (F.col("value") - F.col("_m")) / sd).drop("_fit", "_m", "_s")
+    return j.withColumn("scaled", _scaled(F.col("value"), F.col("_m"), F.col("_s"))).drop("_fit", "_m", "_s")
 
 
 def fill_gaps(long: DataFrame, keys: list[str] | None = None) -> DataFrame:
