@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tripwire.plans.plant_models import complete_hours, distance_from_model, pca_detector
 from tripwire.session import written
-from tripwire.sources.plants import plant_hours
+from tripwire.sources.plants import distinct_hours
 from tripwire.sources.tables import DETECTOR_SIGNALS, PLANT_READINGS
 from tripwire.streaming.log import log_writer, run_stream
 
@@ -33,7 +33,7 @@ def reading_stream(spark: SparkSession, folder: str, files_per_batch: int | None
 def fit_detector(spark: SparkSession, root: str) -> DataFrame:
     """One row per plant with what scores a raw reading: each signal's mean and deviation
     in train, the component model and the residual threshold."""
-    train = plant_hours(spark, root, DETECTOR_SIGNALS).filter(F.col("split") == "train")
+    train = distinct_hours(spark, root, DETECTOR_SIGNALS).filter(F.col("split") == "train")
     deviation = [F.stddev_pop(c) for c in DETECTOR_SIGNALS]
     scale = train.groupBy("site").agg(F.array(*[F.avg(c) for c in DETECTOR_SIGNALS]).alias("centre"),
                                       F.array(*[F.when(d == 0, 1.0).otherwise(d) for d in deviation]).alias("spread"))
