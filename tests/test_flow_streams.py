@@ -51,3 +51,11 @@ def test_a_replayed_batch_counts_once(spark, tmp_path):
         step(_flows(spark, ids), batch_id)
     assert S.read_ingested(spark, table).count() == 130
     assert {tuple(r) for r in S.read_peer_counts(spark, pairs).collect()} == _want(spark, range(130))
+
+
+def test_copies_are_looked_for_after_the_shuffle(spark):
+    """No task sorts the rows of a file before they are dealt out."""
+    flows = S.one_of_each(_flows(spark, [*range(30), *range(10)]))
+    plan = flows._jdf.queryExecution().executedPlan().toString()
+    assert plan.rindex("Aggregate") < plan.index("Exchange")
+    assert sorted(r.flow_id for r in flows.collect()) == list(range(30))

@@ -72,6 +72,12 @@ def _written_flows(spark: SparkSession, base: str, hours: list[str], batch: int
         return spark.createDataFrame([], INGESTED)
 
 
+def one_of_each(flows: DataFrame) -> DataFrame:
+    """Each flow once. Copies are looked for after the shuffle only, as every task would
+    otherwise first sort the whole file that it reads."""
+    return flows.repartition("flow_id").dropDuplicates(["flow_id"])
+
+
 def _ingest_step(table: str, counts: dict[str, Counts]):
     """Append one micro-batch's new flows to the table, then count them.
 
@@ -85,11 +91,11 @@ def _ingest_step(table: str, counts: dict[str, Counts]):
 
     def step(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = batch.filter(F.col("flow_id").isNotNull()).dropDuplicates(["flow_id"]).withColumn(
-            "hour", _hour_key(F.col("start_time")))
-        hours = sorted(r[0] for r in rows.select("hour").distinct().collect())
+        arrived = batch.filter(F.col("flow_id").isNotNull()).withColumn("hour", _hour_key(F.col("start_time")))
+        hours = sorted(r[0] for r in arrived.select("hour").distinct().collect())
         if not hours:
             return
+        rows = one_of_each(arrived)
         earlier = _written_flows(spark, base, hours).filter(F.col("batch_id") < batch_id).select("hour", "flow_id")
         (rows.join(earlier, ["hour", "flow_id"], "left_anti").withColumn("batch_id", F.lit(batch_id))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
