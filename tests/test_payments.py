@@ -23,3 +23,10 @@ CASES = [
 def test_matches_sql(spark, request, which, name, sql, key):
     root = request.getfixturevalue(which)
     assert_same(getattr(P, name)(spark, root), duck(root, sql), key)
+
+
+@pytest.mark.parametrize("history", [P.card_history, P.merchant_history])
+def test_running_totals_are_never_broadcast(spark, sf001, history):
+    # There are up to ten times as many as payments, however small the file is.
+    plan = history(P.clean_payments(spark, sf001))._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastExchange" not in plan
