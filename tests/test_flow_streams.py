@@ -59,3 +59,17 @@ def test_copies_are_looked_for_after_the_shuffle(spark):
     plan = flows._jdf.queryExecution().executedPlan().toString()
     assert plan.rindex("Aggregate") < plan.index("Exchange")
     assert sorted(r.flow_id for r in flows.collect()) == list(range(30))
+
+
+def test_large_batches_get_more_tasks_but_an_hour_few_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(S, "FLOWS_PER_TASK", 20)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        step = S._ingest_step(str(tmp_path), {})
+        for batch_id, ids in enumerate((range(400), range(300, 700))):
+            step(_flows(spark, ids), batch_id)
+        assert S._more_tasks(spark, 400) == 20 and S._more_tasks(spark, 100) is None
+        assert sorted(r.flow_id for r in S.read_ingested(spark, str(tmp_path)).collect()) == list(range(700))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert all(len(list(folder.glob("*.parquet"))) == 1 for folder in tmp_path.glob("capture=*/hour=*/batch_id=*"))

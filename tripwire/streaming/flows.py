@@ -37,6 +37,8 @@ from tripwire.sources.tables import NETFLOWS
 from tripwire.streaming.log import run_stream
 
 LATENESS = "6 hours"
+# Flows that one task of a micro-batch sorts at a time.
+FLOWS_PER_TASK = 200_000
 
 INGESTED = StructType([*NETFLOWS.fields, StructField("hour", StringType()), StructField("batch_id", LongType())])
 
@@ -72,10 +74,17 @@ def _written_flows(spark: SparkSession, base: str, hours: list[str], batch: int
         return spark.createDataFrame([], INGESTED)
 
 
-def one_of_each(flows: DataFrame) -> DataFrame:
+def one_of_each(flows: DataFrame, tasks: int | None = None) -> DataFrame:
     """Each flow once. Copies are looked for after the shuffle only, as every task would
     otherwise first sort the whole file that it reads."""
-    return flows.repartition("flow_id").dropDuplicates(["flow_id"])
+    dealt = flows.repartition(tasks, "flow_id") if tasks else flows.repartition("flow_id")
+    return dealt.dropDuplicates(["flow_id"])
+
+
+def _more_tasks(spark: SparkSession, flows: int) -> int | None:
+    """How many tasks so many flows need, if that is more than shuffles have anyway."""
+    tasks = -(-flows // FLOWS_PER_TASK)
+    return tasks if tasks > int(spark.conf.get("spark.sql.shuffle.partitions")) else None
 
 
 def _ingest_step(table: str, counts: dict[str, Counts]):
@@ -92,12 +101,17 @@ def _ingest_step(table: str, counts: dict[str, Counts]):
     def step(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         arrived = batch.filter(F.col("flow_id").isNotNull()).withColumn("hour", _hour_key(F.col("start_time")))
-        hours = sorted(r[0] for r in arrived.select("hour").distinct().collect())
-        if not hours:
+        sizes = {r["hour"]: r["count"] for r in arrived.groupBy("hour").count().collect()}
+        if not sizes:
             return
-        rows = one_of_each(arrived)
+        hours, tasks = sorted(sizes), _more_tasks(spark, sum(sizes.values()))
+        rows = one_of_each(arrived, tasks)
         earlier = _written_flows(spark, base, hours).filter(F.col("batch_id") < batch_id).select("hour", "flow_id")
-        (rows.join(earlier, ["hour", "flow_id"], "left_anti").withColumn("batch_id", F.lit(batch_id))
+        if tasks:
+            rows, earlier = (side.repartition(tasks, "hour", "flow_id") for side in (rows, earlier))
+        new = rows.join(earlier, ["hour", "flow_id"], "left_anti")
+        # Flows of an hour come together first, or every task would write a file for every hour.
+        (new.withColumn("batch_id", F.lit(batch_id)).hint("rebalance", "capture", "hour")
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("capture", "hour", "batch_id").parquet(base))
         for folder, count in counts.items():
